@@ -1,0 +1,38 @@
+"""Fleet fact table and rule jobs against the reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from fleetwise.plans import fact, fact_sql
+from tests.conftest import assert_same_rows, duck_for, sf_dir
+
+CASES = [
+    ("fleet_daily_fact", fact.fleet_daily_fact, fact_sql.FLEET_DAILY_FACT_SQL),
+    ("snapshot_name_filter", fact.snapshot_name_filter, fact_sql.SNAPSHOT_NAME_FILTER_SQL),
+    ("snapshot_passthrough_view", fact.snapshot_passthrough_view, fact_sql.SNAPSHOT_PASSTHROUGH_VIEW_SQL),
+    ("snapshot_location_enrichment", fact.snapshot_location_enrichment, fact_sql.SNAPSHOT_LOCATION_ENRICHMENT_SQL),
+    ("snapshot_segment_lookup", fact.snapshot_segment_lookup, fact_sql.SNAPSHOT_SEGMENT_LOOKUP_SQL),
+    ("contact_b2x_customer", fact.contact_b2x_customer, fact_sql.CONTACT_B2X_CUSTOMER_SQL),
+    ("contact_name_parts", fact.contact_name_parts, fact_sql.CONTACT_NAME_PARTS_SQL),
+    ("product_family", fact.product_family, fact_sql.PRODUCT_FAMILY_SQL),
+    ("product_mapping", fact.product_mapping, fact_sql.PRODUCT_MAPPING_SQL),
+    ("vehicle_sku_make_model", fact.vehicle_sku_make_model, fact_sql.VEHICLE_SKU_MAKE_MODEL_SQL),
+    ("fleet_group_classification", fact.fleet_group_classification, fact_sql.FLEET_GROUP_CLASSIFICATION_SQL),
+    ("finance_group_classification", fact.finance_group_classification,
+     fact_sql.FINANCE_GROUP_CLASSIFICATION_SQL),
+    ("vehicle_identifier_cleanup", fact.vehicle_identifier_cleanup, fact_sql.VEHICLE_IDENTIFIER_CLEANUP_SQL),
+    ("operator_and_age", fact.operator_and_age, fact_sql.OPERATOR_AND_AGE_SQL),
+    ("customer_uptime_flags", fact.customer_uptime_flags, fact_sql.CUSTOMER_UPTIME_FLAGS_SQL),
+    ("true_uptime_flags", fact.true_uptime_flags, fact_sql.TRUE_UPTIME_FLAGS_SQL),
+    ("fleet_state_flags", fact.fleet_state_flags, fact_sql.FLEET_STATE_FLAGS_SQL),
+    ("b2b_move_flag", fact.b2b_move_flag, fact_sql.B2B_MOVE_FLAG_SQL),
+    ("last_known_contact", fact.last_known_contact, fact_sql.LAST_KNOWN_CONTACT_SQL),
+]
+
+
+@pytest.mark.parametrize("data", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+def test_matches_reference_sql(spark, data, name, job, sql):
+    base = sf_dir(data)
+    assert_same_rows(job(spark, base), duck_for(base), sql)
