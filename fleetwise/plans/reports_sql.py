@@ -1,0 +1,57 @@
+"""Reference SQL (DuckDB dialect) for the fact reports; tests compare the Spark jobs with it."""
+
+from fleetwise.plans.fact_sql import FACT_CTES
+
+DAILY_CUSTOMER_UPTIME_SQL = FACT_CTES + """
+SELECT date_snapshot, customer,
+       COUNT(*) FILTER (WHERE customer_uptime_numerator) AS n_up,
+       COUNT(*) FILTER (WHERE customer_uptime_denominator) AS n_base,
+       CAST(COUNT(*) FILTER (WHERE customer_uptime_numerator) AS DOUBLE)
+           / COUNT(*) FILTER (WHERE customer_uptime_denominator) AS uptime
+FROM fleet_daily_fact WHERE customer IS NOT NULL
+GROUP BY date_snapshot, customer HAVING COUNT(*) FILTER (WHERE customer_uptime_denominator) > 0
+"""
+
+DAILY_TRUE_UPTIME_BY_SITE_SQL = FACT_CTES + """
+SELECT date_snapshot, country_short, site,
+       COUNT(*) FILTER (WHERE true_uptime_numerator) AS n_up,
+       COUNT(*) FILTER (WHERE true_uptime_denominator) AS n_base,
+       CAST(COUNT(*) FILTER (WHERE true_uptime_numerator) AS DOUBLE)
+           / COUNT(*) FILTER (WHERE true_uptime_denominator) AS uptime
+FROM fleet_daily_fact
+GROUP BY date_snapshot, country_short, site HAVING COUNT(*) FILTER (WHERE true_uptime_denominator) > 0
+"""
+
+FLEET_GROUP_DAILY_COUNTS_SQL = FACT_CTES + """
+SELECT date_snapshot, site, fleet_group, fleet_group_finance, COUNT(*) AS n_rows,
+       COUNT(DISTINCT vehicle_id) AS n_vehicles
+FROM fleet_daily_fact GROUP BY date_snapshot, site, fleet_group, fleet_group_finance
+"""
+
+LIVE_FLEET_BY_CUSTOMER_DAILY_SQL = FACT_CTES + """
+SELECT date_snapshot, customer, b2x_segment, COUNT(DISTINCT vehicle_id) AS n_live
+FROM fleet_daily_fact WHERE is_live GROUP BY date_snapshot, customer, b2x_segment
+"""
+
+B2B_MOVES_DAILY_SQL = FACT_CTES + """
+SELECT date_snapshot, product_family,
+       COUNT(DISTINCT vehicle_id) FILTER (WHERE is_vehicles_moved_b2b) AS n_moved,
+       COUNT(DISTINCT vehicle_id) FILTER (WHERE is_vehicles_moved_b2b IS NULL) AS n_undetermined,
+       COUNT(DISTINCT vehicle_id) AS n_vehicles
+FROM fleet_daily_fact GROUP BY date_snapshot, product_family
+"""
+
+CURRENT_FLEET_AGE_BY_MODEL_SQL = FACT_CTES + """
+SELECT vehicle_sku, make_model, COUNT(DISTINCT vehicle_id) AS n_vehicles, COUNT(vehicle_age_days) AS n_aged,
+       AVG(vehicle_age_days) AS mean_age_days, MAX(vehicle_age_days) AS max_age_days
+FROM fleet_daily_fact
+WHERE is_current_fleet AND date_snapshot = (SELECT MAX(date_snapshot) FROM fleet_daily_fact)
+GROUP BY vehicle_sku, make_model
+"""
+
+# Exact distinct counts; the Spark job may estimate large counts (within 5%).
+MONTHLY_LIVE_VEHICLES_EXACT_SQL = FACT_CTES + """
+SELECT CAST(date_trunc('month', date_snapshot) AS DATE) AS month, country_short,
+       COUNT(DISTINCT vehicle_id) AS live_vehicles
+FROM fleet_daily_fact WHERE is_live GROUP BY ALL
+"""
