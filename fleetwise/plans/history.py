@@ -87,26 +87,32 @@ def build_filled_operator_days(spine: DataFrame, flags: DataFrame) -> DataFrame:
 def build_operator_history(assignments: DataFrame, calendar: DataFrame, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
     """Daily cumulative operator count per vehicle, one row per unambiguous vehicle-day.
 
-    Assignment-days are reduced to one row per vehicle-day (row count and
-    number of first-day flags) before meeting the spine, so the running sum
-    runs over one row per vehicle-day. A vehicle holds at most one row per day
-    of its history, which bounds every window partition.
+    Assignment-days are first reduced to one row per vehicle-day (row count and
+    number of first-day flags). Spine rows and those per-day rows are then
+    stacked and scanned by one pair of windows that share a single exchange on
+    ``vehicle_id``: a running sum of flags up to and including each day, and
+    the number of assignment rows on the day itself. No join is needed, and a
+    window partition holds one vehicle's history, at most two rows per day.
     """
     days = build_assignment_days(assignments, calendar, as_of)
     flags = build_contact_first_day_flag(days)
     per_day = flags.groupBy("vehicle_id", "date").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.col("is_new_contact")).alias("n_new"),
+    ).withColumn("on_spine", F.lit(False))
+    spine = build_vehicle_date_spine(assignments, as_of).select(
+        "vehicle_id", "date", F.lit(0).cast("long").alias("n_rows"), F.lit(0).cast("long").alias("n_new"),
+        F.lit(True).alias("on_spine"),
     )
-    spine = build_vehicle_date_spine(assignments, as_of)
-    filled = spine.join(per_day, on=["vehicle_id", "date"], how="left")
-    running = Window.partitionBy("vehicle_id").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    stacked = spine.unionByName(per_day)
+    up_to_day = Window.partitionBy("vehicle_id").orderBy("date").rangeBetween(Window.unboundedPreceding, 0)
+    same_day = Window.partitionBy("vehicle_id", "date")
     return (
-        filled.withColumn(
-            "historical_operator_count",
-            (F.lit(1) + F.sum(F.coalesce(F.col("n_new"), F.lit(0))).over(running)).cast("long"),
-        )
-        .where(F.coalesce(F.col("n_rows"), F.lit(0)) <= 1)
+        stacked.withColumns({
+            "historical_operator_count": (F.lit(1) + F.sum("n_new").over(up_to_day)).cast("long"),
+            "day_rows": F.sum("n_rows").over(same_day),
+        })
+        .where(F.col("on_spine") & (F.col("day_rows") <= 1))
         .select("vehicle_id", "date", "historical_operator_count")
     )
 
