@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Each round's frontier is checkpointed to the shared folder so that the plan
-# of round k does not carry the lineage of rounds 1..k-1.
+# of round k does not carry the lineage of rounds 1..k-1; the pairs reached so
+# far are the union of those checkpointed frontiers, so nothing is rewritten.
 MAX_ROUNDS = 10_000
 
 
@@ -24,7 +27,7 @@ def reachable_nodes(edges: DataFrame, src: list[str], dst: list[str], depth: str
         raise ValueError("source and target key lists must have the same length")
     e = edges.select(*[F.col(c) for c in src + dst]).distinct()
     frontier = e.withColumn(depth, F.lit(1)).checkpoint()
-    reached = frontier
+    rounds_found = [frontier]
     step = [F.col(f"_e_{c}") for c in dst]
     rounds = 1
     while not frontier.isEmpty():
@@ -41,8 +44,9 @@ def reachable_nodes(edges: DataFrame, src: list[str], dst: list[str], depth: str
             .select(*[frontier[s] for s in src], *[c.alias(d) for c, d in zip(step, dst)])
             .distinct()
         )
-        new = extended.join(reached.select(*src, *dst), on=src + dst, how="left_anti")
+        reached = reduce(DataFrame.unionByName, rounds_found).select(*src, *dst)
+        new = extended.join(reached, on=src + dst, how="left_anti")
         rounds += 1
         frontier = new.withColumn(depth, F.lit(rounds)).checkpoint()
-        reached = reached.unionByName(frontier).checkpoint()
-    return reached
+        rounds_found.append(frontier)
+    return reduce(DataFrame.unionByName, rounds_found)
