@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.operators.storage import cut_lineage
+
 
 def first_occurrence_flags(
     rows: DataFrame,
@@ -29,12 +31,15 @@ def first_occurrence_flags(
     """
     keys = [entity, *order]
     counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    # One row per entity; checkpointed because it is read twice (for the
+    # smallest entity and for the join back) and is far smaller than ``rows``.
     firsts = (
         counted.where(F.col(entity).isNotNull())
         .groupBy(entity)
         .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("_first"))
         .select(entity, *[F.col(f"_first.{c}").alias(c) for c in order], F.lit(True).alias("_is_first"))
     )
+    firsts = cut_lineage(firsts)
     if null_for_smallest_entity:
         smallest = firsts.agg(F.min(entity).alias(entity)).select(entity, F.lit(True).alias("_smallest"))
         firsts = firsts.join(F.broadcast(smallest), on=entity, how="left")

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.operators.storage import cut_lineage
+
 # Each round's frontier is checkpointed to the shared folder so that the plan
 # of round k does not carry the lineage of rounds 1..k-1; the pairs reached so
 # far are the union of those checkpointed frontiers, so nothing is rewritten.
@@ -26,7 +28,7 @@ def reachable_nodes(edges: DataFrame, src: list[str], dst: list[str], depth: str
     if len(src) != len(dst):
         raise ValueError("source and target key lists must have the same length")
     e = edges.select(*[F.col(c) for c in src + dst]).distinct()
-    frontier = e.withColumn(depth, F.lit(1)).checkpoint()
+    frontier = cut_lineage(e.withColumn(depth, F.lit(1)))
     rounds_found = [frontier]
     step = [F.col(f"_e_{c}") for c in dst]
     rounds = 1
@@ -47,6 +49,6 @@ def reachable_nodes(edges: DataFrame, src: list[str], dst: list[str], depth: str
         reached = reduce(DataFrame.unionByName, rounds_found).select(*src, *dst)
         new = extended.join(reached, on=src + dst, how="left_anti")
         rounds += 1
-        frontier = new.withColumn(depth, F.lit(rounds)).checkpoint()
+        frontier = cut_lineage(new.withColumn(depth, F.lit(rounds)))
         rounds_found.append(frontier)
     return reduce(DataFrame.unionByName, rounds_found)

@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.session import new_table_path
+from fleetwise.session import new_table_path, shared_folder
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and return it without its lineage."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def write_keyed_table(spark: SparkSession, df: DataFrame, name: str, keys: list[str]) -> DataFrame:

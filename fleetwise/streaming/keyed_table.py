@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from fleetwise.operators.dimensions import collect_bounded
 from fleetwise.operators.latest import latest_per_key
+from fleetwise.operators.storage import cut_lineage
 
 # A batch touching more partitions than this is refused: the partition column
 # is meant to bound how much of the table one batch rewrites.
@@ -63,7 +64,7 @@ class KeyedTable:
             current = stored.where(F.col(self.partition_by).isin(touched))
             latest = latest_per_key(current.unionByName(latest), self.keys, self.version)
         # Materialize before overwriting the partitions the plan reads from.
-        merged = latest.checkpoint()
+        merged = cut_lineage(latest)
         (
             merged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
