@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the fact reports; tests compare the Spark jobs with it."""
 
-from fleetwise.plans.fact_sql import FACT_CTES
+from fleetwise.plans.fact_sql import FACT_CTES, FLEET_GROUP_SQL
 
 DAILY_CUSTOMER_UPTIME_SQL = FACT_CTES + """
 SELECT date_snapshot, customer,
@@ -55,3 +55,26 @@ SELECT CAST(date_trunc('month', date_snapshot) AS DATE) AS month, country_short,
        COUNT(DISTINCT vehicle_id) AS live_vehicles
 FROM fleet_daily_fact WHERE is_live GROUP BY ALL
 """
+
+FLEET_STATUS_TRANSITIONS_SQL = f"""
+WITH kept AS (
+    SELECT * FROM vehicle_snapshots
+    WHERE name IS NOT NULL AND name <> 'Z123456'
+      AND NOT contains(lower(name), 'test') AND NOT contains(lower(name), 'shell')
+),
+latest AS (SELECT id, date, MAX(loaded_at) AS loaded_at FROM kept GROUP BY id, date),
+states AS (
+    SELECT k.id, k.date, MAX(k.vehicle_status_name) AS vehicle_status_name
+    FROM kept k JOIN latest x ON k.id = x.id AND k.date = x.date AND k.loaded_at = x.loaded_at
+    GROUP BY k.id, k.date
+),
+groups AS (SELECT id, date, {FLEET_GROUP_SQL} AS to_group FROM states),
+moves AS (
+    SELECT date, to_group, LAG(to_group) OVER (PARTITION BY id ORDER BY date) AS from_group,
+           ROW_NUMBER() OVER (PARTITION BY id ORDER BY date) AS n
+    FROM groups
+)
+SELECT date, from_group, to_group, COUNT(*) AS n_vehicles
+FROM moves WHERE n > 1 AND from_group IS DISTINCT FROM to_group
+GROUP BY date, from_group, to_group
+"""

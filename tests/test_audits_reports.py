@@ -25,6 +25,7 @@ CASES = [
      reports_sql.LIVE_FLEET_BY_CUSTOMER_DAILY_SQL),
     ("b2b_moves_daily", reports.b2b_moves_daily, reports_sql.B2B_MOVES_DAILY_SQL),
     ("current_fleet_age_by_model", reports.current_fleet_age_by_model, reports_sql.CURRENT_FLEET_AGE_BY_MODEL_SQL),
+    ("fleet_status_transitions", reports.fleet_status_transitions, reports_sql.FLEET_STATUS_TRANSITIONS_SQL),
 ]
 
 
