@@ -56,11 +56,11 @@ def expand_to_calendar(
         return intervals.select(*[F.col(c) for c in keep], F.lit(None).cast("date").alias(day)).limit(0)
     s = F.greatest(F.col(start), F.lit(lo))
     e = F.least(F.col(end), F.lit(hi))
-    # Intervals are few and their days many: spread the intervals over tasks
-    # before exploding so that the expansion runs in parallel.
+    # Intervals are few and their days many: spread the intervals evenly over
+    # tasks (round robin, so no key can concentrate them) before exploding.
     # A partition count is given so that adaptive execution does not coalesce
-    # the (small) interval table back into one task.
+    # the small interval table back into one task.
     parallelism = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = intervals.where(s <= e).repartition(parallelism, F.col(keep[0]))
+    spread = intervals.where(s <= e).repartition(parallelism)
     exploded = spread.select(*[F.col(c) for c in keep], F.explode(F.sequence(s, e)).alias(day))
     return exploded.join(bounded_broadcast(cal_days), on=day, how="inner").select(*keep, day)

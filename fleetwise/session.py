@@ -20,6 +20,27 @@ RECOMMENDED_CONF = {
 }
 
 
+MiB = 1024 * 1024
+
+
+def scale_settings(shuffle_bytes: int, target_partition_bytes: int = 256 * MiB,
+                   scan_partition_bytes: int = 256 * MiB) -> dict[str, str]:
+    """Partition settings for a run that shuffles about ``shuffle_bytes`` at its widest stage.
+
+    The initial shuffle partition count makes each partition about
+    ``target_partition_bytes`` (adaptive execution then coalesces small ones and
+    splits skewed ones); scans read files in ``scan_partition_bytes`` splits.
+    Pass the result as ``extra_conf`` to :func:`build_session`.
+    """
+    partitions = max(1, -(-shuffle_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(scan_partition_bytes),
+    }
+
+
 def build_session(
     app_name: str = "fleetwise",
     master: str | None = None,
