@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwise.operators.dimensions import bounded_broadcast
+from fleetwise.operators.dimensions import DEFAULT_BROADCAST_ROWS
 
 
 def day_sequence(start: Column, end: Column) -> Column:
@@ -23,13 +23,23 @@ def day_sequence(start: Column, end: Column) -> Column:
     return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<date>"))
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's shuffle parallelism.
+
+    The count is explicit so that adaptive execution keeps the partitions even
+    when the table is small; round robin lets no key concentrate rows.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def date_spine(bounds: DataFrame, key: str, start: str, end: str, day: str = "date") -> DataFrame:
     """One row per ``key`` and each day from ``start`` through ``end``.
 
     ``bounds`` holds one row per key; no rows come out when start is NULL or
-    after end.
+    after end. The bounds table is small and its output large, so it is spread
+    round robin over the session's shuffle parallelism before exploding.
     """
-    return bounds.where(F.col(start) <= F.col(end)).select(
+    return _spread(bounds.where(F.col(start) <= F.col(end))).select(
         F.col(key), F.explode(F.sequence(F.col(start), F.col(end))).alias(day)
     )
 
@@ -51,7 +61,8 @@ def expand_to_calendar(
     explode into days the calendar cannot match.
     """
     cal_days = calendar.select(F.col(calendar_day).alias(day)).where(F.col(day).isNotNull())
-    lo, hi = cal_days.agg(F.min(day), F.max(day)).first()
+    # One pass over the calendar gives both its range and its size.
+    lo, hi, n_days = cal_days.agg(F.min(day), F.max(day), F.count(F.lit(1))).first()
     if lo is None:
         return intervals.select(*[F.col(c) for c in keep], F.lit(None).cast("date").alias(day)).limit(0)
     s = F.greatest(F.col(start), F.lit(lo))
@@ -60,7 +71,7 @@ def expand_to_calendar(
     # tasks (round robin, so no key can concentrate them) before exploding.
     # A partition count is given so that adaptive execution does not coalesce
     # the small interval table back into one task.
-    parallelism = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = intervals.where(s <= e).repartition(parallelism)
+    spread = _spread(intervals.where(s <= e))
     exploded = spread.select(*[F.col(c) for c in keep], F.explode(F.sequence(s, e)).alias(day))
-    return exploded.join(bounded_broadcast(cal_days), on=day, how="inner").select(*keep, day)
+    cal = F.broadcast(cal_days) if n_days <= DEFAULT_BROADCAST_ROWS else cal_days
+    return exploded.join(cal, on=day, how="inner").select(*keep, day)

@@ -14,20 +14,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def write_keyed_table(spark: SparkSession, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+def write_keyed_table(spark: SparkSession, df: DataFrame, name: str, keys: list[str],
+                      clustered: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table clustered by its key and read it back.
 
     Rows are hash-distributed on the first key column and sorted by the full
-    key inside each file, so later reads by key range skip row groups. The
+    key inside each file, so later reads by key range skip row groups. Pass
+    ``clustered=True`` when ``df`` already comes hash-partitioned on the first
+    key (for example out of a window partitioned by it) to skip the shuffle. The
     table sits in the cluster's shared folder, which makes later stages
     independent of the lineage that produced it: a lost executor re-reads the
     table instead of recomputing the inputs.
     """
     path = new_table_path(spark, name)
-    (
-        df.repartition(F.col(keys[0]))
-        .sortWithinPartitions(*keys)
-        .write.mode("errorifexists")
-        .parquet(path)
-    )
+    if not clustered:
+        df = df.repartition(F.col(keys[0]))
+    df.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)

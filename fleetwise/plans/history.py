@@ -185,7 +185,8 @@ def operator_history_table(spark: SparkSession, assignments: DataFrame, calendar
                            as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
     """Compute the history and write it as a table keyed by (vehicle_id, date)."""
     history = build_operator_history(assignments, calendar, as_of)
-    return write_keyed_table(spark, history, "operator_history", ["vehicle_id", "date"])
+    # The history comes out of windows partitioned by vehicle and sorted by day.
+    return write_keyed_table(spark, history, "operator_history", ["vehicle_id", "date"], clustered=True)
 
 
 def operator_history(spark: SparkSession, base_dir: str, as_of: str | None = DEFAULT_AS_OF) -> DataFrame:
