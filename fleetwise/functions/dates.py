@@ -30,3 +30,8 @@ def plus_years(day: Column, years: int = 1) -> Column:
 def days_between(end: Column, start: Column) -> Column:
     """Whole days from ``start`` to ``end`` as a long."""
     return F.datediff(end, start).cast("long")
+
+
+def safe_date(value: Column) -> Column:
+    """Cast to a date, NULL where the value cannot be read as one."""
+    return value.try_cast("date")

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.functions.dates import as_date_literal, days_between, plus_years, to_day
+from fleetwise.functions.dates import as_date_literal, days_between, plus_years, safe_date, to_day
 from fleetwise.functions.text import blank_to_null, split_part_or_null, starts_with
 from fleetwise.operators.dimensions import collect_bounded
 from fleetwise.sources.tables import read_table
@@ -370,7 +370,7 @@ def fleetio_operator(current: Column, contact: Column) -> Column:
 def vehicle_age_days(assembly_date: Column, as_of: str | None) -> Column:
     today = as_date_literal(as_of)
     return F.when(assembly_date.isNull() | (assembly_date > today), F.lit(None).cast("long")).otherwise(
-        days_between(today, assembly_date)
+        days_between(today, safe_date(assembly_date))
     )
 
 

@@ -111,3 +111,12 @@ def stream_table(
     if os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+
+
+def register_tables(spark: SparkSession, base_dir: str, names: list[str] | None = None) -> list[str]:
+    """Register the tables of ``base_dir`` as temporary views named after them, for SQL users."""
+    registered = []
+    for name in names or list(SCHEMAS):
+        read_table(spark, base_dir, name).createOrReplaceTempView(name)
+        registered.append(name)
+    return registered

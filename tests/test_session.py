@@ -14,3 +14,14 @@ def test_scale_settings_size_partitions_by_bytes():
 
 def test_shared_folder_comes_from_the_session(spark):
     assert shared_folder(spark) == spark.sparkContext.getConf().get("spark.checkpoint.dir")
+
+
+def test_registered_tables_answer_sql(spark):
+    import os
+
+    from fleetwise.sources.tables import register_tables
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert "vehicle_snapshots" in register_tables(spark, base)
+    n = spark.sql("SELECT COUNT(*) FROM vehicle_snapshots WHERE name IS NOT NULL").first()[0]
+    assert n > 0
