@@ -31,3 +31,14 @@ def write_keyed_table(spark: SparkSession, df: DataFrame, name: str, keys: list[
         df = df.repartition(F.col(keys[0]))
     df.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def by_partition_ranges(df: DataFrame, partition_col: str, *keys: str) -> DataFrame:
+    """Range-partition rows on (partition column, keys) before a partitioned write.
+
+    Each task then holds a contiguous key range -- usually one table partition
+    or a slice of one -- so a write produces few files per partition, and a
+    large partition is still split over several tasks.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, F.col(partition_col), *[F.col(k) for k in keys])

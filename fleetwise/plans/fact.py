@@ -114,8 +114,7 @@ def build_fleet_daily_fact(
         _c("id").alias("vehicle_id"),
         _c("group_name").alias("fleetio_group"),
         _c("group_id").alias("fleetio_group_id"),
-        *R.location_columns("loc_")[:-1],
-        R.location_columns("loc_")[-1],
+        *R.location_columns("loc_"),
         _c("original_location"),
         R.b2x(contact).alias("b2x"),
         R.b2x(last_contact).alias("b2x_previous"),

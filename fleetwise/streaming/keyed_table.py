@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from fleetwise.operators.dimensions import collect_bounded
 from fleetwise.operators.latest import latest_per_key
-from fleetwise.operators.storage import cut_lineage
+from fleetwise.operators.storage import by_partition_ranges, cut_lineage
 
 # A batch touching more partitions than this is refused: the partition column
 # is meant to bound how much of the table one batch rewrites.
@@ -66,7 +66,8 @@ class KeyedTable:
         # Materialize before overwriting the partitions the plan reads from.
         merged = cut_lineage(latest)
         (
-            merged.write.mode("overwrite")
+            by_partition_ranges(merged, self.partition_by, *self.keys)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition_by)
             .parquet(self.path)
