@@ -42,3 +42,16 @@ def by_partition_ranges(df: DataFrame, partition_col: str, *keys: str) -> DataFr
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartitionByRange(n, F.col(partition_col), *[F.col(k) for k in keys])
+
+
+def by_partition_buckets(df: DataFrame, partition_col: str, key: str, expected_partitions: int = 32) -> DataFrame:
+    """Hash rows on (partition column, bucket of ``key``) before a partitioned write.
+
+    Unlike range partitioning this needs no sampling pass over ``df``. Each
+    table partition is spread over enough buckets that ``expected_partitions``
+    of them fill the session's shuffle parallelism, so one large partition is
+    still written by many tasks while a small run writes about one file each.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(1, n // max(1, expected_partitions))
+    return df.repartition(n, F.col(partition_col), F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
