@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetwise.operators.latest import latest_per_key
 from fleetwise.sources.tables import read_table
 
+# The project whose datasets the definition folder mirrors (the managed project).
 DEFAULT_PROJECT = "orbit-analytics"
 
 ROOT = "sql/"
