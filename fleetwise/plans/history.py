@@ -1,6 +1,6 @@
 """Operator history: how many operators each vehicle has had, as of each day.
 
-The count follows the fleet view's definition, which is not "distinct
+The count follows the fleet fact's definition, which is not "distinct
 operators of this vehicle": it is 1 plus the number of contacts whose first
 day anywhere in the fleet fell on this vehicle on or before the day. Days
 covered by two or more assignments are dropped from the output (their flags
@@ -69,7 +69,8 @@ def build_contact_first_day_flag(days: DataFrame) -> DataFrame:
     """Flag each contact's first assignment-day fleet-wide (lowest vehicle on ties).
 
     NULL contacts get NULL; the first day of the smallest contact id gets NULL
-    too, as the fleet view's unpartitioned ``LAG`` over (contact, day) leaves it.
+    too: the definition compares each contact with the previous one in a single
+    ordering over (contact, day), so the very first contact has nothing to differ from.
     """
     return first_occurrence_flags(
         days, entity="contact_id", order=["date", "vehicle_id"], flag="is_new_contact",
