@@ -27,7 +27,8 @@ def reachable_nodes(edges: DataFrame, src: list[str], dst: list[str], depth: str
     """
     if len(src) != len(dst):
         raise ValueError("source and target key lists must have the same length")
-    e = edges.select(*[F.col(c) for c in src + dst]).distinct()
+    # Every round joins with the edges, so they are materialized once.
+    e = cut_lineage(edges.select(*[F.col(c) for c in src + dst]).distinct())
     frontier = cut_lineage(e.withColumn(depth, F.lit(1)))
     rounds_found = [frontier]
     step = [F.col(f"_e_{c}") for c in dst]
