@@ -78,3 +78,24 @@ SELECT date, from_group, to_group, COUNT(*) AS n_vehicles
 FROM moves WHERE n > 1 AND from_group IS DISTINCT FROM to_group
 GROUP BY date, from_group, to_group
 """
+
+SNAPSHOT_DAY_ROLLUP_SQL = f"""
+WITH kept AS (
+    SELECT * FROM vehicle_snapshots
+    WHERE name IS NOT NULL AND name <> 'Z123456'
+      AND NOT contains(lower(name), 'test') AND NOT contains(lower(name), 'shell')
+),
+ranked AS (
+    SELECT date, group_id, vehicle_status_name,
+           COUNT(*) OVER (PARTITION BY id, date) AS n_rows,
+           ROW_NUMBER() OVER (PARTITION BY id, date ORDER BY loaded_at DESC,
+               vehicle_status_name DESC NULLS LAST, group_id DESC NULLS LAST) AS rn
+    FROM kept
+),
+sites AS (SELECT DISTINCT group_id, site FROM depot_locations)
+SELECT r.date, COALESCE(s.site, 'Unknown') AS site, {FLEET_GROUP_SQL} AS fleet_group,
+       COUNT(*) AS n_vehicles, SUM(r.n_rows) AS n_rows
+FROM ranked r LEFT JOIN sites s ON r.group_id = s.group_id
+WHERE r.rn = 1
+GROUP BY 1, 2, 3
+"""

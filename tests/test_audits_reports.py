@@ -26,6 +26,7 @@ CASES = [
     ("b2b_moves_daily", reports.b2b_moves_daily, reports_sql.B2B_MOVES_DAILY_SQL),
     ("current_fleet_age_by_model", reports.current_fleet_age_by_model, reports_sql.CURRENT_FLEET_AGE_BY_MODEL_SQL),
     ("fleet_status_transitions", reports.fleet_status_transitions, reports_sql.FLEET_STATUS_TRANSITIONS_SQL),
+    ("snapshot_day_rollup", reports.snapshot_day_rollup, reports_sql.SNAPSHOT_DAY_ROLLUP_SQL),
 ]
 
 
