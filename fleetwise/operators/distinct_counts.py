@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwise.operators.storage import cut_lineage
+
 # HyperLogLog++ relative standard deviation; 1% keeps estimates well inside 5%.
 DEFAULT_RSD = 0.01
 # Groups whose estimate is at most this large are recounted exactly.
@@ -20,7 +22,12 @@ def approx_distinct_per_group(df: DataFrame, keys: list[str], value: str, out: s
     ``exact_below`` -- far above the point where a 1% sketch could misjudge a
     count of 100 -- are recounted exactly on just their rows, which bounds that
     second pass by ``exact_below`` distinct values per group.
+
+    Both passes read the same rows, so the narrow (keys, value) projection is
+    materialized once in the shared folder; otherwise whatever produced ``df``
+    (for the fleet reports, the whole fact pipeline) would run twice.
     """
+    df = cut_lineage(df.select(*keys, value))
     estimates = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
     small = estimates.where(F.col("_est") <= exact_below).select(*keys)
     exact = (
