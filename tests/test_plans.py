@@ -74,3 +74,18 @@ def test_fact_broadcasts_only_dimensions(spark):
     text = plan_text(fact.fleet_daily_fact(spark, sf_dir("sf0.001")))
     assert text.count("BroadcastExchange") >= 2
     assert "depot_locations" in text and "customer_segments" in text
+
+
+def _final_plan(df) -> str:
+    """The adaptive plan as run; stages are shared only once they execute."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+
+
+def test_fact_reads_the_narrow_snapshot_once(spark):
+    # The forward fill uses its per-key table twice; both uses must share one
+    # scan and exchange rather than reading and shuffling the snapshot again.
+    df = fact.fleet_daily_fact(spark, sf_dir("sf0.001"))
+    snapshot_scans = [line for line in _final_plan(df).splitlines()
+                      if "FileScan parquet" in line and "vehicle_snapshots" in line]
+    assert len(snapshot_scans) == 2, snapshot_scans
