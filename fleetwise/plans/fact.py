@@ -93,11 +93,18 @@ def build_fleet_daily_fact(
     segments: DataFrame,
     rules: R.FleetRules,
     as_of: str | None = DEFAULT_AS_OF,
+    since=None,
 ) -> DataFrame:
-    """The 70-column fleet fact table over the name-filtered snapshot."""
+    """The 70-column fleet fact table over the name-filtered snapshot.
+
+    With ``since`` (a date) only the fact rows dated on or after it are built;
+    earlier snapshot rows feed nothing but the last-known-contact carry-over.
+    """
     base = snapshot.where(R.keep_vehicle_name(_c("name")))
-    previous = last_known_lookup(base, "name", "date", "id", "contact_full_name", "prev_contact")
+    previous = last_known_lookup(base, "name", "date", "id", "contact_full_name", "prev_contact", since=since)
     lookup = attach_history(previous, history)
+    if since is not None:
+        base = base.where(_c("date") >= F.lit(since))
     wide = base.join(lookup, on=["name", "date", "id"], how="inner")
     wide = attach_segment(attach_location(wide, locations), segments)
 

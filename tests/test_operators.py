@@ -69,6 +69,25 @@ def test_last_known_lookup_matches_brute_force(spark):
     assert got == expected
 
 
+def test_last_known_lookup_since_equals_the_full_scan_from_that_day(spark):
+    rng = random.Random(5)
+    rows = []
+    for i in range(2000):
+        # A hot name, NULL contacts, repeated keys, and names seen only early or late.
+        name = "HOT" if rng.random() < 0.6 else f"N{rng.randrange(25)}"
+        contact = None if rng.random() < 0.6 else rng.choice(["a", "b", "c", "[B2B] | X | y"])
+        rows.append((name, D0 + dt.timedelta(days=rng.randrange(30)), rng.randrange(40), contact))
+    rows += [("EARLY", D0, 1, "e"), ("LATE", D0 + dt.timedelta(days=29), 1, None)]
+    df = spark.createDataFrame(rows, "name string, day date, id long, contact string")
+    full = {(r.name, r.day, r.id): r.prev for r in
+            last_known_lookup(df, "name", "day", "id", "contact", "prev").collect()}
+    for offset in (0, 1, 15, 29, 40):
+        since = D0 + dt.timedelta(days=offset)
+        got = {(r.name, r.day, r.id): r.prev for r in
+               last_known_lookup(df, "name", "day", "id", "contact", "prev", since=since).collect()}
+        assert got == {k: v for k, v in full.items() if k[1] >= since}, offset
+
+
 def test_latest_per_key_keeps_greatest_version_and_collapses_copies(spark):
     rng = random.Random(3)
     rows = [(rng.choice([1, 1, 1, 2, 3]), rng.randrange(5), rng.choice(["x", "y", None])) for _ in range(500)]

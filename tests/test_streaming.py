@@ -106,3 +106,24 @@ def test_incremental_fact_equals_batch_fact_after_restart(spark):
     got = fleet_fact_incremental_refresh(spark, base, root=root, source_dir=os.path.dirname(source),
                                          max_files_per_trigger=1)
     assert spark_rows(got) == spark_rows(fleet_daily_fact(spark, base))
+
+
+def test_incremental_fact_with_day_ranged_batches_out_of_order(spark):
+    # Each file covers a range of days. Delivering the early, then the late,
+    # then the middle range makes both later batches carry contacts over from
+    # days stored before them, and the last one arrive late and rewrite the
+    # days after it.
+    base = sf_dir("sf0.001")
+    work = tempfile.mkdtemp(prefix="fact-")
+    df = read_table(spark, base, "vehicle_snapshots")
+    folder = os.path.join(work, "all", "vehicle_snapshots.parquet")
+    df.repartitionByRange(3, "date").write.parquet(folder)
+    files = sorted(f for f in os.listdir(folder) if f.endswith(".parquet"))
+    assert len(files) == 3
+    source = os.path.join(work, "source", "vehicle_snapshots.parquet")
+    os.makedirs(source)
+    root = os.path.join(work, "state")
+    for f in (files[0], files[2], files[1]):
+        os.link(os.path.join(folder, f), os.path.join(source, f))
+        got = fleet_fact_incremental_refresh(spark, base, root=root, source_dir=os.path.dirname(source))
+    assert spark_rows(got) == spark_rows(fleet_daily_fact(spark, base))
