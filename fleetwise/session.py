@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that suit the jobs in this package at any scale: adaptive execution
 # re-plans joins and coalesces shuffle partitions at run time, skew-join
@@ -97,3 +97,22 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique location for a table written by one run."""
     root = shared_folder(spark)
     return os.path.join(root, "tables", f"{name}-{uuid.uuid4().hex}")
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Have Spark's file system delete a path, made by this run, when the application ends."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+
+
+def store_for_run(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to the shared folder and read it back, so that later steps and lost tasks do not recompute it.
+
+    The table is deleted when the application ends.
+    """
+    spark = df.sparkSession
+    path = new_table_path(spark, name)
+    delete_at_exit(spark, path)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
