@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
 _RNG = np.random.Generator(np.random.PCG64(20240229))
@@ -26,7 +27,7 @@ _LOWER[65:91] += 32
 def text_blocks(batch: pa.RecordBatch, column: str = "text", limit: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Slices of a text column with about ``limit`` bytes each (a longer text stands alone), and where each starts."""
     texts = batch.column(batch.schema.get_field_index(column))
-    sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0), dtype=np.int64)
+    sizes = np.asarray(pc.fill_null(pc.binary_length(texts), 0), dtype=np.int64)
     ends, start = np.cumsum(sizes), 0
     while start < len(texts):
         base = ends[start - 1] if start else 0
@@ -37,7 +38,7 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text", limit: int = BLOCK_
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the offset where each begins (one more offset ends the last)."""
-    filled = pa.compute.fill_null(texts.cast(pa.large_string()), "")
+    filled = pc.fill_null(texts.cast(pa.large_string()), "")
     offsets = np.frombuffer(filled.buffers()[1], np.int64)[filled.offset:filled.offset + len(filled) + 1]
     data = np.frombuffer(filled.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     return data, offsets - offsets[0]
