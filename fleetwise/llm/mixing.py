@@ -95,6 +95,13 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], block_chars:
     return joined.select(*docs.columns, slot.cast("long").alias("mix_slot"), start.cast("long").alias("mix_place"))
 
 
+def in_training_order(docs: DataFrame, weights: dict[str | None, float], block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """The rows and columns of ``docs`` in training order, across partitions and inside them."""
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = ["mix_slot", "mix_place"]
+    return mix_sources(docs, weights, block_chars).repartitionByRange(n, *order).sortWithinPartitions(*order).select(*docs.columns)
+
+
 def mixed_order(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training order of all documents, with sources weighted by the square root of their sizes."""
     docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet")).select("doc_id", "source", "text")

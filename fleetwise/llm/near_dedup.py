@@ -188,7 +188,7 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """Group documents whose sets of ``width``-word shingles, lower-cased, share at least ``percent`` of their union.
 
     One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest ``doc_id`` that can be reached over links, itself
-    included) and ``kept``, true for the document with that id. Texts with fewer words have their whole word sequence as one shingle;
+    included), ``text_key`` (a hash of the text) and ``kept``, true for the document with that id. Texts with fewer words have their whole word sequence as one shingle;
     null texts and texts without words have none and stay alone. In a group where no document has an id all are kept.
     """
     threshold = percent / 100
@@ -229,13 +229,22 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     more = (rows.repartition("bucket").sortWithinPartitions("bucket").select("bucket", "node", "component", "sketch")
             .mapInArrow(_partners(threshold), "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     groups = connected_components(links.unionByName(confirm(more.join(pairs, ["a", "b"], "left_anti"))))
-    named = described.select("doc_id", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = described.select("doc_id", "text_key", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.where("node IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "component", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")).withColumn(
-        "kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+        "doc_id", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        "text_key").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near-duplicates of a kept document, with all their columns."""
+    removed = link_near_duplicates(docs, width, percent).where("NOT kept").select(
+        F.col("doc_id").alias("removed_id"), F.col("text_key").alias("removed_text")).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("removed_id")) & F.xxhash64(docs["text"]).eqNullSafe(F.col("removed_text"))
+    return docs.join(removed, same, "left_anti")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of near-duplicates among all documents, by shingles of two words."""
-    return link_near_duplicates(spark.read.parquet(os.path.join(sf_dir, "documents.parquet")), width=2)
+    docs = spark.read.parquet(os.path.join(sf_dir, "documents.parquet"))
+    return link_near_duplicates(docs, width=2).select("doc_id", "n_shingles", "component_id", "kept")
