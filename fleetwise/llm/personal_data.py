@@ -177,7 +177,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     both = _with_spans(_with_spans(texts, _STRICT, _NEEDS, True, "strict_spans"), _LOOSE, _LOOSE_NEEDS, False, "loose_spans")
     apart = F.filter("loose_spans", lambda x: ~F.exists("strict_spans", lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"])))
     both = both.withColumn("loose_spans", F.when(F.size("loose_spans") > 0, apart).otherwise(F.col("loose_spans")))
-    span = both.select(F.explode(F.concat("strict_spans", "loose_spans")).alias("span"))
+    # An inner explode would have Spark test for empty arrays first, and so search every text twice.
+    span = both.select(F.explode_outer(F.concat("strict_spans", "loose_spans")).alias("span")).where("span IS NOT NULL")
     features = _features(F.col("span"))
     counts = (span.select(F.array(*_votes(F.col("span"))).alias("votes"), *(c.alias(f) for f, c in features.items()))
               .groupBy("votes", *features).agg(F.count("*").alias("n")).collect())
