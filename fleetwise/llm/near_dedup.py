@@ -197,7 +197,7 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         _described(width), "doc_id long, text_key long, n_shingles long, node long, sketch binary"), "near-duplicate-sketches")
     # Documents with equal sets are one node from here on.
     nodes = store_for_run(described.where("node IS NOT NULL").groupBy("node").agg(
-        F.min_by(F.struct("n_shingles", "sketch", "text_key"), "text_key").alias("x")).select("node", "x.*"), "near-duplicate-nodes")
+        F.min_by(F.struct("n_shingles", "sketch", "text_key", "doc_id"), F.struct("text_key", "doc_id")).alias("x")).select("node", "x.*"), "near-duplicate-nodes")
     numbered = nodes.select("node", "sketch", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
     banded = numbered.select("node", F.xxhash64("band", F.substring("sketch", F.col("band") * 2 * ROWS + 1, F.lit(2 * ROWS))).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
@@ -211,9 +211,11 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         sides = [nodes.select(F.col("node").alias(s), F.col("sketch").alias(f"sketch_{s}"), F.col("n_shingles").alias(f"n_{s}")) for s in "ab"]
         likely = store_for_run(pairs.join(sides[0], "a").join(sides[1], "b").select(
             "a", "b", "sketch_a", "sketch_b", "n_a", "n_b").mapInArrow(_likely(threshold), "a long, b long"), "near-duplicate-pairs")
-        wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct().join(nodes.select("node", "text_key"), "node")
-        found = docs.where("text IS NOT NULL").select("text", F.xxhash64("text").alias("text_key")).join(wanted, "text_key")
-        # Equal texts give equal sets: one of them is enough.
+        # One document of each node is enough, however many copies it has.
+        wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct().join(nodes.select(
+            "node", "text_key", F.col("doc_id").alias("of_doc")), "node")
+        texts = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("of_text"))
+        found = texts.join(wanted, (F.col("of_text") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("of_doc")))
         full = store_for_run(found.select("node", "text").mapInArrow(_sets(width), "node long, shingles binary").dropDuplicates(["node"]), "near-duplicate-sets")
         sets = [full.select(F.col("node").alias(s), F.col("shingles").alias(f"set_{s}")) for s in "ab"]
         return likely.join(sets[0], "a").join(sets[1], "b").select("a", "b", "set_a", "set_b").mapInArrow(_confirmed(percent), "a long, b long")
