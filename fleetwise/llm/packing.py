@@ -22,7 +22,8 @@ from fleetwise.session import store_for_run
 
 CELL = 4096
 ISLANDS, EPOCHS = 2, 2
-POPULATION, GENERATIONS = 4, 6
+MOST_TASKS = 10_000
+POPULATION, GENERATIONS = 4, 2
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 _BEST = "cell long, island int, lengths array<int>, bins array<int>, arrived array<int>"
 
@@ -169,7 +170,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, cell: int = CELL, islands: int
     none = F.lit(None).cast("array<int>")
     state = (dealt.select("cell", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))).alias("island"),
                           F.col("items.length").cast("array<int>").alias("lengths"), none.alias("bins"), none.alias("arrived"))
-             .repartition("cell", "island"))
+             .repartition(min(cells * islands, MOST_TASKS), "cell", "island"))
     ring = Window.partitionBy("cell").orderBy("island")
     whole = ring.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     for number in range(epochs):
