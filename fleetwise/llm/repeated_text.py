@@ -65,7 +65,7 @@ def anchored_windows(data: np.ndarray, offsets: np.ndarray, length: int, anchor:
 def _windows(length: int, anchor: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = np.asarray(batch.column(1))
+            ids, keys = batch.column(0), np.asarray(batch.column(2))
             for start, texts in text_blocks(batch):
                 data, offsets = text_bytes(texts)
                 # A very long text is taken in stretches that overlap by one byte less than a string.
@@ -74,8 +74,8 @@ def _windows(length: int, anchor: int):
                     local = np.clip(offsets - at, 0, len(part))
                     text, first, count, code, whole = anchored_windows(part, local, length, anchor)
                     first = first + np.maximum(at - offsets[text], 0)
-                    yield pa.record_batch([pa.array(keys[start + text]), pa.array(first), pa.array(count), pa.array(code.astype(np.int64)),
-                                           pa.array(whole.astype(np.int64))], ["text_key", "first", "starts", "anchor", "whole"])
+                    yield pa.record_batch([ids.take(pa.array(start + text)), pa.array(keys[start + text]), pa.array(first), pa.array(count), pa.array(code.astype(np.int64)),
+                                           pa.array(whole.astype(np.int64))], ["of_doc", "text_key", "first", "starts", "anchor", "whole"])
     return run
 
 
@@ -211,19 +211,21 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH, anchor: int = AN
     tasks instead of being indexed in one.
     """
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    long = keyed.where(F.octet_length("text") >= length).select("text", "text_key")
-    windows = store_for_run(long.mapInArrow(_windows(length, anchor), "text_key long, first long, starts long, anchor long, whole long"), "text-windows")
+    long = keyed.where(F.octet_length("text") >= length).select("doc_id", "text", "text_key")
+    windows = store_for_run(long.mapInArrow(_windows(length, anchor), "of_doc long, text_key long, first long, starts long, anchor long, whole long"), "text-windows")
     shared = windows.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     windows = store_for_run(windows.join(shared, "anchor"), "shared-windows")
     # Windows that are equal as a whole are repeated from their first string to their last.
     different = store_for_run(windows.groupBy("anchor", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("text_key", "first", "starts")).alias("at")), "different-windows")
+        F.count("*").alias("n"), F.min(F.struct("text_key", "of_doc", "first", "starts")).alias("at")), "different-windows")
     copies = windows.join(different.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select(
         "text_key", "first", (F.col("first") + F.col("starts") - 1).alias("last"))
     # One of each is compared with the others around the same anchor.
     several = different.groupBy("anchor").agg(F.count("*").alias("around")).where("around > 1")
     places = different.join(several, "anchor").select("anchor", "around", "at.*")
-    pieces = store_for_run(long.join(places, "text_key").select("around", "anchor", "text_key", "first", F.substring(
+    texts = long.withColumnRenamed("text_key", "of_text")
+    same = (F.col("of_text") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("of_doc"))
+    pieces = store_for_run(texts.join(places, same).select("around", "anchor", "text_key", "first", F.substring(
         F.col("text").cast("binary"), F.col("first").cast("int") + 1, (F.col("starts") + length - 1).cast("int")).alias("content")), "compared-text")
     columns = ["anchor", "text_key", "first", "content"]
     indexed = (pieces.where(F.col("around") <= crowd).repartition("anchor").sortWithinPartitions("anchor").select(columns)
