@@ -1,26 +1,8 @@
-"""Joining small dimension tables onto large fact tables."""
+"""Reading small configuration tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Dimension tables above this many rows are joined with a shuffle instead of
-# being broadcast to every executor.
-DEFAULT_BROADCAST_ROWS = 100_000
-
-
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``dim`` for broadcast only when it provably holds at most ``max_rows`` rows.
-
-    The bound is checked with a count capped at ``max_rows + 1`` rows, so the
-    check itself stays cheap however large the table turns out to be. Beyond the
-    bound the table is returned unhinted and Spark plans a shuffle join.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
 
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list:
     """Collect a small configuration table, refusing one above ``max_rows`` rows."""

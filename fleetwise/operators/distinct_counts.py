@@ -1,40 +1,14 @@
-"""Distinct counts per group: approximate where large, exact where small."""
+"""Distinct counts per group."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwise.operators.storage import cut_lineage
 
-# HyperLogLog++ relative standard deviation; 1% keeps estimates well inside 5%.
-DEFAULT_RSD = 0.01
-# Groups whose estimate is at most this large are recounted exactly.
-DEFAULT_EXACT_BELOW = 1_000
+def distinct_per_group(df: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """The number of different non-null values of ``value`` per group.
 
-
-def approx_distinct_per_group(df: DataFrame, keys: list[str], value: str, out: str,
-                              rsd: float = DEFAULT_RSD, exact_below: int = DEFAULT_EXACT_BELOW) -> DataFrame:
-    """Distinct ``value`` per ``keys`` group: HyperLogLog++ for large groups, exact for small ones.
-
-    Sketches merge map side, so a group holding a large share of rows costs
-    one small sketch per task. Groups whose estimate is at most
-    ``exact_below`` -- far above the point where a 1% sketch could misjudge a
-    count of 100 -- are recounted exactly on just their rows, which bounds that
-    second pass by ``exact_below`` distinct values per group.
-
-    Both passes read the same rows, so the narrow (keys, value) projection is
-    materialized once in the shared folder; otherwise whatever produced ``df``
-    (for the fleet reports, the whole fact pipeline) would run twice.
+    Repeats go before the shuffle already, and a group is spread over all tasks by its values until the final count.
     """
-    df = cut_lineage(df.select(*keys, value))
-    estimates = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = estimates.where(F.col("_est") <= exact_below).select(*keys)
-    exact = (
-        df.join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(value).alias("_exact"))
-    )
-    return estimates.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias(out)
-    )
+    return df.select(*keys, value).distinct().groupBy(*keys).agg(F.count(value).alias(out))

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwise.operators.dimensions import DEFAULT_BROADCAST_ROWS
 
 
 def _spread(df: DataFrame) -> DataFrame:
@@ -53,8 +52,7 @@ def expand_to_calendar(
     explode into days the calendar cannot match.
     """
     cal_days = calendar.select(F.col(calendar_day).alias(day)).where(F.col(day).isNotNull())
-    # One pass over the calendar gives both its range and its size.
-    lo, hi, n_days = cal_days.agg(F.min(day), F.max(day), F.count(F.lit(1))).first()
+    lo, hi = cal_days.agg(F.min(day), F.max(day)).first()
     if lo is None:
         return intervals.select(*[F.col(c) for c in keep], F.lit(None).cast("date").alias(day)).limit(0)
     s = F.greatest(F.col(start), F.lit(lo))
@@ -65,5 +63,4 @@ def expand_to_calendar(
     # the small interval table back into one task.
     spread = _spread(intervals.where(s <= e))
     exploded = spread.select(*[F.col(c) for c in keep], F.explode(F.sequence(s, e)).alias(day))
-    cal = F.broadcast(cal_days) if n_days <= DEFAULT_BROADCAST_ROWS else cal_days
-    return exploded.join(cal, on=day, how="inner").select(*keep, day)
+    return exploded.join(cal_days, on=day, how="inner").select(*keep, day)

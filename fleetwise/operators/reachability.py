@@ -9,10 +9,6 @@ from pyspark.sql import functions as F
 
 from fleetwise.operators.storage import cut_lineage
 
-# Each round's frontier is checkpointed to the shared folder so that the plan
-# of round k does not carry the lineage of rounds 1..k-1; the pairs reached so
-# far are the union of those checkpointed frontiers, so nothing is rewritten.
-MAX_ROUNDS = 10_000
 
 
 def reachable_nodes(edges: DataFrame, src: list[str], dst: list[str], depth: str = "min_depth") -> DataFrame:
@@ -27,15 +23,14 @@ def reachable_nodes(edges: DataFrame, src: list[str], dst: list[str], depth: str
     """
     if len(src) != len(dst):
         raise ValueError("source and target key lists must have the same length")
-    # Every round joins with the edges, so they are materialized once.
+    # Every round joins with the edges, so they are materialized once. Each frontier is, too, so that no plan
+    # carries the lineage of earlier rounds; each round adds a new pair or is the last.
     e = cut_lineage(edges.select(*[F.col(c) for c in src + dst]).distinct())
     frontier = cut_lineage(e.withColumn(depth, F.lit(1)))
     rounds_found = [frontier]
     step = [F.col(f"_e_{c}") for c in dst]
     rounds = 1
     while not frontier.isEmpty():
-        if rounds >= MAX_ROUNDS:
-            raise RuntimeError("reachability did not converge")
         renamed = e.select(*[F.col(s).alias(f"_k_{i}") for i, s in enumerate(src)],
                            *[F.col(d).alias(f"_e_{d}") for d in dst])
         cond = None

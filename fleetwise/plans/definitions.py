@@ -10,7 +10,7 @@ warehouse-wide corpus of definitions is processed in parallel.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwise.operators.latest import latest_per_key
@@ -20,20 +20,14 @@ from fleetwise.sources.tables import read_table
 DEFAULT_PROJECT = "orbit-analytics"
 
 ROOT = "sql/"
-# sql/<dataset>/<optional deeper folders>/<stem>.sql
-DEFINITION_PATH = r"^sql/([^/]+)/(?:.*/)?([^/]+)\.sql$"
-DATASET_OF_PATH = r"^sql/([^/]+)/"
-ROOT_LEVEL_PATH = r"^sql/[^/]*$"
-
 # Comments: a block comment that has a closing mark, else a line comment up to the line feed.
 COMMENT_PATTERN = r"(?s)/\*.*?\*/|--[^\n]*"
 
-# A table reference: FROM or JOIN (any case), white space, then an optionally quoted
-# [project(: or .)]dataset.table, then one white-space character or the end of the text.
-# Group 1 is the project, 2 the dataset, 3 the table.
-REFERENCE_PATTERN = (
-    r"(?iU)(?:FROM|JOIN)\s+?[`\[]?(?:(\w[-\w]+?)`?[:.])?`?(\w+?)`?\.`?(\w+)[`\]]?(?:\s|\z)"
-)
+# The parts of a table name between its separators. A first part may follow an opening quote.
+PROJECT_PART = r"(?U)^[`\[]?\w[\w-]+`?\z"
+FIRST_DATASET_PART = r"(?U)^[`\[]?`?\w+`?\z"
+DATASET_PART = r"(?U)^`?\w+`?\z"
+TABLE_PART = r"(?U)^`?\w+[`\]]?\z"
 
 
 def build_view_definitions(repo_files: DataFrame) -> DataFrame:
@@ -43,11 +37,12 @@ def build_view_definitions(repo_files: DataFrame) -> DataFrame:
     folder below the root. When several files of one dataset share a stem, the
     greatest path wins.
     """
+    parts = F.split("path", "/")
     candidates = repo_files.where(
-        F.col("path").rlike(DEFINITION_PATH) & (F.col("content") != F.lit(""))
+        F.col("path").startswith(ROOT) & F.col("path").endswith(".sql") & (F.size(parts) > 2) & (F.col("content") != "")
     ).select(
-        F.regexp_extract("path", DEFINITION_PATH, 1).alias("dataset"),
-        F.regexp_extract("path", DEFINITION_PATH, 2).alias("view_name"),
+        F.get(parts, F.lit(1)).alias("dataset"),
+        F.regexp_replace(F.element_at(parts, -1), r"\.sql\z", "").alias("view_name"),
         F.col("path"),
         F.col("content").alias("sql_text"),
     )
@@ -59,8 +54,8 @@ def build_view_definitions(repo_files: DataFrame) -> DataFrame:
 def build_managed_datasets(repo_files: DataFrame) -> DataFrame:
     """Every first-level folder below the root, including empty folders and folder markers."""
     return (
-        repo_files.where(F.col("path").rlike(DATASET_OF_PATH))
-        .select(F.regexp_extract("path", DATASET_OF_PATH, 1).alias("dataset"))
+        repo_files.where(F.col("path").startswith(ROOT) & (F.size(F.split("path", "/")) > 2))
+        .select(F.get(F.split("path", "/"), F.lit(1)).alias("dataset"))
         .distinct()
     )
 
@@ -77,29 +72,38 @@ def build_stripped(definitions: DataFrame) -> DataFrame:
     return definitions.select("dataset", "view_name", strip_comments(F.col("sql_text")).alias("stripped_text"))
 
 
+def _names_a_table(name: Column) -> Column:
+    """Whether a word is ``[project(: or .)]dataset.table``, with each part in back quotes or the whole in brackets."""
+    parts = F.split(name, "[:.]", -1)
+    two = (F.size(parts) == 2) & F.get(parts, F.lit(0)).rlike(FIRST_DATASET_PART)
+    three = (F.size(parts) == 3) & F.get(parts, F.lit(0)).rlike(PROJECT_PART) & F.get(parts, F.lit(1)).rlike(DATASET_PART)
+    return (two | three) & F.element_at(parts, -1).rlike(TABLE_PART) & name.rlike(r"\.[^:.]*\z")
+
+
 def build_view_lineage(definitions: DataFrame, default_project: str = DEFAULT_PROJECT) -> DataFrame:
     """Direct table references of each view, in text order, duplicates kept.
 
-    The three capture groups are extracted as aligned arrays (one element per
-    match) and exploded with their position.
+    A reference is a word that names a table after a word that ends in FROM or JOIN. A word taken as a name
+    does not introduce the next one, even if it ends in such letters.
     """
-    stripped = strip_comments(F.col("sql_text"))
-    refs = definitions.select(
-        "dataset",
-        "view_name",
-        F.arrays_zip(
-            F.regexp_extract_all(stripped, F.lit(REFERENCE_PATTERN), 1).alias("p"),
-            F.regexp_extract_all(stripped, F.lit(REFERENCE_PATTERN), 2).alias("d"),
-            F.regexp_extract_all(stripped, F.lit(REFERENCE_PATTERN), 3).alias("t"),
-        ).alias("refs"),
-    )
-    return refs.select("dataset", "view_name", F.posexplode("refs").alias("position", "ref")).select(
+    words = definitions.select("dataset", "view_name", F.split(strip_comments(F.col("sql_text")), r"(?U)\s+", -1).alias("words"))
+    found = F.filter(
+        F.transform("words", lambda word, i: F.struct(i.alias("at"), word.alias("name"), F.get("words", i - 1).alias("before"))),
+        lambda x: x["before"].rlike(r"(?i)(?:from|join)\z") & _names_a_table(x["name"]))
+    taken = F.aggregate(
+        found, F.array().cast("array<struct<at:int,name:string>>"),
+        lambda kept, x: F.when(F.coalesce(F.try_element_at(kept, F.lit(-1))["at"] == x["at"] - 1, F.lit(False)), kept).otherwise(
+            F.concat(kept, F.array(F.struct(x["at"].alias("at"), x["name"].alias("name"))))))
+    # An inner explode would have Spark test for empty arrays first, and so read every text twice.
+    refs = words.select("dataset", "view_name", F.posexplode_outer(taken).alias("position", "ref")).where("position IS NOT NULL")
+    parts = F.split(F.regexp_replace("ref.name", r"[`\[\]]", ""), "[:.]")
+    return refs.select(
         "dataset",
         "view_name",
         F.col("position").cast("int").alias("position"),
-        F.coalesce(F.nullif(F.col("ref.p"), F.lit("")), F.lit(default_project)).alias("dep_project"),
-        F.col("ref.d").alias("dep_dataset"),
-        F.col("ref.t").alias("dep_table"),
+        F.when(F.size(parts) == 3, F.get(parts, F.lit(0))).otherwise(default_project).alias("dep_project"),
+        F.element_at(parts, -2).alias("dep_dataset"),
+        F.element_at(parts, -1).alias("dep_table"),
     )
 
 
@@ -108,7 +112,7 @@ def build_ignored_files(repo_files: DataFrame, definitions: DataFrame) -> DataFr
     chosen = definitions.select("path", F.lit(True).alias("_chosen"))
     files = repo_files.where(~F.col("path").endswith("/")).join(chosen, on="path", how="left_anti")
     reason = (
-        F.when(F.col("path").rlike(ROOT_LEVEL_PATH) | ~F.col("path").startswith(ROOT), F.lit("root_level"))
+        F.when((F.size(F.split("path", "/")) < 3) | ~F.col("path").startswith(ROOT), F.lit("root_level"))
         .when(~F.col("path").endswith(".sql"), F.lit("suffix"))
         .when(F.col("content") == F.lit(""), F.lit("empty"))
         .otherwise(F.lit("shadowed"))

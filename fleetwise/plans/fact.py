@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwise import DEFAULT_AS_OF
-from fleetwise.operators.dimensions import bounded_broadcast
 from fleetwise.operators.fill import last_known_lookup
 from fleetwise.plans import rules as R
 from fleetwise.plans.history import operator_history_table
@@ -55,7 +54,7 @@ def prefixed_locations(locations: DataFrame, prefix: str = "loc_") -> DataFrame:
 
 def attach_location(df: DataFrame, locations: DataFrame) -> DataFrame:
     """Left lookup of depot attributes by group id (repeated keys multiply rows)."""
-    loc = bounded_broadcast(prefixed_locations(locations))
+    loc = prefixed_locations(locations)
     return df.join(loc, df["group_id"] == loc["loc_group_id"], "left")
 
 
@@ -65,7 +64,7 @@ def attach_segment(df: DataFrame, segments: DataFrame) -> DataFrame:
     The key is the lower-cased third part of the contact name (no B2B prefix
     required) and the stored location ``country_short``.
     """
-    seg = bounded_broadcast(
+    seg = (
         segments.select(
             F.lower(F.col("customer")).alias("seg_customer_key"),
             F.col("country").alias("seg_country"),

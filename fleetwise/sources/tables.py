@@ -108,7 +108,9 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if file_system.exists(hadoop_path) and file_system.getFileStatus(hadoop_path).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
 

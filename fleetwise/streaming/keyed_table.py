@@ -2,29 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+import os
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fleetwise.operators.dimensions import collect_bounded
 from fleetwise.operators.latest import latest_per_key
 from fleetwise.operators.storage import by_partition_ranges, cut_lineage
 
-# A batch touching more partitions than this is refused: the partition column
-# is meant to bound how much of the table one batch rewrites.
-MAX_PARTITIONS_PER_BATCH = 100_000
-
 
 class KeyedTable:
     """One row per ``keys`` -- the greatest ``version`` seen so far -- stored by partition.
 
     A merge reads only the partitions the batch touches, combines them with the
-    batch, keeps the latest row per key and overwrites just those partitions
-    (copy-on-write per partition). Merging the same batch again yields the same
-    table, because "latest" is decided by the data alone (ties on the version
-    are broken by the other column values).
+    batch, keeps the latest row per key and writes them to a new folder. A small
+    manifest, written last, then names the folder that holds each partition. Until
+    it is complete readers see the table as it was, so a stop at any point loses
+    nothing, and merging the same batch again yields the same table, because
+    "latest" is decided by the data alone (ties on the version are broken by the
+    other column values). Replaced folders stay until someone removes them.
 
     The partition column is either a stored column (``partition_by``) or one
     derived from the key (``partition_expr``, e.g. a hash bucket); a derived
@@ -40,50 +39,56 @@ class KeyedTable:
         self.version = version
         self.partition_by = partition_by
         self.partition_expr = partition_expr
-        if partition_expr is None:
-            self.stored_schema = schema
-        else:
-            self.stored_schema = StructType(list(schema.fields) + [StructField(partition_by, _long_type())])
-
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(self.stored_schema).parquet(self.path)
-        except AnalysisException:
-            return None
+        kind = schema[partition_by].dataType if partition_expr is None else LongType()
+        self.manifest_schema = StructType([StructField("batch_folder", StringType()), StructField(partition_by, kind)])
+        self.stored_schema = StructType([f for f in schema.fields if f.name != partition_by] + self.manifest_schema.fields)
+
+    def _folders(self, name: str) -> list[str]:
+        """The names of the complete folders below the table's folder ``name``."""
+        parent = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(self.path, name))
+        files = parent.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not files.exists(parent):
+            return []
+        success = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        return sorted(s.getPath().getName() for s in files.listStatus(parent) if files.exists(success(s.getPath(), "_SUCCESS")))
+
+    def _manifest(self) -> tuple[int, DataFrame | None]:
+        """The number of the last complete manifest, and the folder of each partition in it."""
+        complete = self._folders("manifests")
+        if not complete:
+            return 0, None
+        path = os.path.join(self.path, "manifests", complete[-1])
+        return int(complete[-1]), self.spark.read.schema(self.manifest_schema).parquet(path)
+
+    def _stored(self, manifest: DataFrame) -> DataFrame:
+        rows = self.spark.read.schema(self.stored_schema).parquet(os.path.join(self.path, "data"))
+        return rows.join(manifest, ["batch_folder", self.partition_by], "left_semi").drop("batch_folder")
 
     def merge(self, batch: DataFrame) -> None:
         latest = latest_per_key(batch.select(*self.schema.fieldNames()), self.keys, self.version)
         if self.partition_expr is not None:
             latest = latest.withColumn(self.partition_by, self.partition_expr)
-        touched = [r[0] for r in collect_bounded(
-            latest.select(self.partition_by).distinct(), MAX_PARTITIONS_PER_BATCH, "partitions of one batch")]
-        if not touched:
+        touched = cut_lineage(latest.select(self.partition_by).distinct())
+        if touched.isEmpty():
             return
-        stored = self._stored()
-        if stored is not None:
-            current = stored.where(F.col(self.partition_by).isin(touched))
-            latest = latest_per_key(current.unionByName(latest), self.keys, self.version)
-        # Materialize before overwriting the partitions the plan reads from.
-        merged = cut_lineage(latest)
-        (
-            by_partition_ranges(merged, self.partition_by, *self.keys)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition_by)
-            .parquet(self.path)
-        )
+        number, manifest = self._manifest()
+        if manifest is not None:
+            current = self._stored(manifest).join(touched, self.partition_by, "left_semi")
+            latest = latest_per_key(current.select(*latest.columns).unionByName(latest), self.keys, self.version)
+        run = uuid.uuid4().hex
+        by_partition_ranges(latest, self.partition_by, *self.keys).write.partitionBy(self.partition_by).parquet(
+            os.path.join(self.path, "data", f"batch_folder={run}"))
+        entries = touched.select(F.lit(run).alias("batch_folder"), self.partition_by)
+        if manifest is not None:
+            entries = entries.unionByName(manifest.join(touched, self.partition_by, "left_anti"))
+        # An incomplete manifest of this number, left by a stopped run, is replaced.
+        entries.write.mode("overwrite").parquet(os.path.join(self.path, "manifests", f"{number + 1:012d}"))
 
     def read(self) -> DataFrame:
-        stored = self._stored()
-        if stored is None:
+        _, manifest = self._manifest()
+        if manifest is None:
             return self.spark.createDataFrame([], self.schema)
-        return stored.select(*self.schema.fieldNames())
-
-
-def _long_type():
-    from pyspark.sql.types import LongType
-
-    return LongType()
+        return self._stored(manifest).select(*self.schema.fieldNames())
 
 
 def upsert_stream(source: DataFrame, table: KeyedTable, checkpoint_location: str,

@@ -11,7 +11,7 @@ from fleetwise.session import new_table_path
 from fleetwise.sources.tables import SCHEMAS, stream_table
 from fleetwise.streaming.keyed_table import KeyedTable, upsert_stream
 
-ASSIGNMENT_BUCKETS = 64
+ASSIGNMENTS_PER_PARTITION = 100_000
 
 
 def snapshot_table(spark: SparkSession, root: str) -> KeyedTable:
@@ -20,11 +20,14 @@ def snapshot_table(spark: SparkSession, root: str) -> KeyedTable:
                       keys=["id", "date"], version="loaded_at", partition_by="date")
 
 
-def assignment_table(spark: SparkSession, root: str, buckets: int = ASSIGNMENT_BUCKETS) -> KeyedTable:
-    """Latest version of each assignment, partitioned by a hash bucket of the assignment id."""
-    bucket = F.pmod(F.xxhash64(F.col("assignment_id")), F.lit(buckets))
+def assignment_table(spark: SparkSession, root: str, width: int = ASSIGNMENTS_PER_PARTITION) -> KeyedTable:
+    """Latest version of each assignment, partitioned by ranges of the assignment id.
+
+    Changes mostly concern recent assignments, so a batch touches few partitions however long the history.
+    """
+    bucket = F.floor(F.col("assignment_id") / width)
     return KeyedTable(spark, os.path.join(root, "table"), SCHEMAS["vehicle_assignments"],
-                      keys=["assignment_id"], version="updated_at", partition_by="_bucket",
+                      keys=["assignment_id"], version="updated_at", partition_by="id_range",
                       partition_expr=bucket)
 
 

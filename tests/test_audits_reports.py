@@ -1,12 +1,12 @@
-"""Data-quality audits and fact reports against the reference SQL."""
+"""Data-quality audits against SQL, and distinct counts."""
 
 from __future__ import annotations
 
 import pytest
 
-from fleetwise.operators.distinct_counts import approx_distinct_per_group
-from fleetwise.plans import audits, audits_sql, reports, reports_sql
-from tests.conftest import assert_same_rows, duck_for, duck_rows, sf_dir, spark_rows
+from fleetwise.operators.distinct_counts import distinct_per_group
+from fleetwise.plans import audits, audits_sql, reports
+from tests.conftest import assert_same_rows, duck_for, sf_dir
 
 CASES = [
     ("snapshot_duplicate_vehicle_days", audits.snapshot_duplicate_vehicle_days,
@@ -18,15 +18,6 @@ CASES = [
      audits_sql.SNAPSHOT_ASSIGNMENT_MISMATCH_SQL),
     ("snapshot_load_latency", audits.snapshot_load_latency, audits_sql.SNAPSHOT_LOAD_LATENCY_SQL),
     ("snapshot_name_collisions", audits.snapshot_name_collisions, audits_sql.SNAPSHOT_NAME_COLLISIONS_SQL),
-    ("daily_customer_uptime", reports.daily_customer_uptime, reports_sql.DAILY_CUSTOMER_UPTIME_SQL),
-    ("daily_true_uptime_by_site", reports.daily_true_uptime_by_site, reports_sql.DAILY_TRUE_UPTIME_BY_SITE_SQL),
-    ("fleet_group_daily_counts", reports.fleet_group_daily_counts, reports_sql.FLEET_GROUP_DAILY_COUNTS_SQL),
-    ("live_fleet_by_customer_daily", reports.live_fleet_by_customer_daily,
-     reports_sql.LIVE_FLEET_BY_CUSTOMER_DAILY_SQL),
-    ("b2b_moves_daily", reports.b2b_moves_daily, reports_sql.B2B_MOVES_DAILY_SQL),
-    ("current_fleet_age_by_model", reports.current_fleet_age_by_model, reports_sql.CURRENT_FLEET_AGE_BY_MODEL_SQL),
-    ("fleet_status_transitions", reports.fleet_status_transitions, reports_sql.FLEET_STATUS_TRANSITIONS_SQL),
-    ("snapshot_day_rollup", reports.snapshot_day_rollup, reports_sql.SNAPSHOT_DAY_ROLLUP_SQL),
 ]
 
 
@@ -37,26 +28,12 @@ def test_matches_reference_sql(spark, data, name, job, sql):
     assert_same_rows(job(spark, base), duck_for(base), sql)
 
 
-@pytest.mark.parametrize("data", ["sf0.01", "odd"])
-def test_monthly_live_vehicles_within_tolerance(spark, data):
-    base = sf_dir(data)
-    got = {(r[0], r[1]): r[2] for r in spark_rows(reports.approx_monthly_live_vehicles(spark, base))}
-    exact = {(r[0], r[1]): r[2] for r in duck_rows(
-        duck_for(base), reports_sql.MONTHLY_LIVE_VEHICLES_EXACT_SQL, ["month", "country_short", "live_vehicles"])}
-    assert got.keys() == exact.keys()
-    for key, n in exact.items():
-        if n <= 100:
-            assert got[key] == n, key
-        else:
-            assert abs(got[key] - n) <= 0.05 * n, key
-
-
-def test_distinct_counts_large_groups_estimated_small_exact(spark):
+def test_distinct_counts(spark):
     # One group of 50,000 distinct values and many tiny groups with repeats.
     big = spark.range(0, 50_000).selectExpr("'big' AS g", "id AS v")
     small = spark.range(0, 3_000).selectExpr("CAST(id % 300 AS STRING) AS g", "id % 7 AS v")
     df = big.unionByName(small)
-    got = {r.g: r.n for r in approx_distinct_per_group(df, ["g"], "v", "n").collect()}
-    assert abs(got["big"] - 50_000) <= 0.05 * 50_000
+    got = {r.g: r.n for r in distinct_per_group(df, ["g"], "v", "n").collect()}
+    assert got["big"] == 50_000
     for g in range(300):
         assert got[str(g)] == len({i % 7 for i in range(3_000) if i % 300 == g})

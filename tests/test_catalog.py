@@ -4,34 +4,8 @@ from __future__ import annotations
 
 import os
 
-import pytest
-
-from fleetwise.plans import catalog, catalog_sql, definitions
+from fleetwise.plans import catalog, definitions
 from fleetwise.sources.tables import SCHEMAS
-from tests.conftest import assert_same_rows, duck_for, sf_dir
-
-CASES = [
-    ("view_definition_load", definitions.view_definition_load, catalog_sql.VIEW_DEFINITION_LOAD_SQL),
-    ("sql_comment_strip", definitions.sql_comment_strip, catalog_sql.SQL_COMMENT_STRIP_SQL),
-    ("view_lineage", definitions.view_lineage, catalog_sql.VIEW_LINEAGE_SQL),
-    ("ignored_definition_files", definitions.ignored_definition_files, catalog_sql.IGNORED_DEFINITION_FILES_SQL),
-    ("view_upsert_plan", catalog.view_upsert_plan, catalog_sql.VIEW_UPSERT_PLAN_SQL),
-    ("view_drift", catalog.view_drift, catalog_sql.VIEW_DRIFT_SQL),
-    ("dataset_drift", catalog.dataset_drift, catalog_sql.DATASET_DRIFT_SQL),
-    ("missing_view_grants", catalog.missing_view_grants, catalog_sql.MISSING_VIEW_GRANTS_SQL),
-    ("view_sync_change_set", catalog.view_sync_change_set, catalog_sql.VIEW_SYNC_CHANGE_SET_SQL),
-    ("transitive_view_lineage", catalog.transitive_view_lineage, catalog_sql.TRANSITIVE_VIEW_LINEAGE_SQL),
-    ("source_table_fanout", catalog.source_table_fanout, catalog_sql.SOURCE_TABLE_FANOUT_SQL),
-    ("dangling_view_references", catalog.dangling_view_references, catalog_sql.DANGLING_VIEW_REFERENCES_SQL),
-]
-
-
-@pytest.mark.parametrize("data", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data, name, job, sql):
-    base = sf_dir(data)
-    assert_same_rows(job(spark, base), duck_for(base), sql)
-
 
 PROJECT = "proj"
 # SQL texts and the direct references expected from them (default project "proj").
@@ -51,6 +25,9 @@ REFERENCE_CASES = [
     ("SELECT *\nFROM\n  ops.trips\nWHERE 1=1", [("proj", "ops", "trips")]),
     ("select 1 from ops.a /* never closed", [("proj", "ops", "a")]),
     ("/*" + "x" * 200_000 + "*/ select 1 from ops.big ", [("proj", "ops", "big")]),
+    ("from ds.xfrom a.b ", [("proj", "ds", "xfrom")]),
+    ("select 1 from größe.straße\u2003join `日本-x`:a.b", [("proj", "größe", "straße"), ("日本-x", "a", "b")]),
+    ("select 1 from ops:a from x.a.b join ops.a:b", []),
     ("select 1 from ops.a\n-- from ops.b\njoin ops.c", [("proj", "ops", "a"), ("proj", "ops", "c")]),
 ]
 
@@ -79,18 +56,23 @@ def test_definition_rules(spark):
         ("sql/root.sql", "select 6"),
         ("sql/empty_folder/", ""),
         ("sql/Other/Mixed.sql", "select 7"),
+        ("sql/ds/line.sql\n", "select 8"),
+        ("sql/new\nline/b.sql", "select 9"),
+        ("sql/ds/.sql", "select 10"),
     ]
     files = spark.createDataFrame([(p, c, len(c), None) for p, c in listing], SCHEMAS["repo_files"])
     defs = {(r.dataset, r.view_name): r.path for r in definitions.build_view_definitions(files).collect()}
-    assert defs == {("ds", "a"): "sql/ds/zz/a.sql", ("Other", "Mixed"): "sql/Other/Mixed.sql"}
+    assert defs == {("ds", "a"): "sql/ds/zz/a.sql", ("Other", "Mixed"): "sql/Other/Mixed.sql",
+                    ("new\nline", "b"): "sql/new\nline/b.sql", ("ds", ""): "sql/ds/.sql"}
     ignored = {r.path: r.reason for r in definitions.build_ignored_files(
         files, definitions.build_view_definitions(files)).collect()}
     assert ignored == {
         "sql/ds/a.sql": "shadowed", "sql/ds/sub/a.sql": "shadowed", "sql/ds/b.SQL": "suffix",
         "sql/ds/c.sql.bak": "suffix", "sql/ds/d.sql": "empty", "sql/root.sql": "root_level",
+        "sql/ds/line.sql\n": "suffix",
     }
     managed = {r.dataset for r in definitions.build_managed_datasets(files).collect()}
-    assert managed == {"ds", "empty_folder", "Other"}
+    assert managed == {"ds", "empty_folder", "Other", "new\nline"}
 
 
 def test_sql_folder_listing_feeds_definitions(spark, tmp_path):

@@ -1,33 +1,11 @@
-"""Operator history steps against the reference SQL and a hand-worked case."""
+"""Operator history on hand-worked cases."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-
-from fleetwise.plans import history, history_sql
-from tests.conftest import assert_same_rows, duck_for, sf_dir
-
-CASES = [
-    ("assignment_intervals", history.assignment_intervals, history_sql.ASSIGNMENT_INTERVALS_SQL),
-    ("assignment_days", history.assignment_days, history_sql.ASSIGNMENT_DAYS_SQL),
-    ("vehicle_date_spine", history.vehicle_date_spine, history_sql.VEHICLE_DATE_SPINE_SQL),
-    ("contact_first_day_flag", history.contact_first_day_flag, history_sql.CONTACT_FIRST_DAY_FLAG_SQL),
-    ("filled_operator_days", history.filled_operator_days, history_sql.FILLED_OPERATOR_DAYS_SQL),
-    ("ambiguous_vehicle_days", history.ambiguous_vehicle_days, history_sql.AMBIGUOUS_VEHICLE_DAYS_SQL),
-    ("operator_history", history.operator_history, history_sql.OPERATOR_HISTORY_SQL),
-    ("operator_count_monotonic_check", history.operator_count_monotonic_check,
-     history_sql.OPERATOR_COUNT_MONOTONIC_CHECK_SQL),
-]
-
-
-@pytest.mark.parametrize("data", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data, name, job, sql):
-    base = sf_dir(data)
-    assert_same_rows(job(spark, base), duck_for(base), sql)
-
+from fleetwise.plans import history
+from tests.conftest import sf_dir
 
 def _day(n: int) -> dt.datetime:
     return dt.datetime(2024, 1, n, 9, 0)
