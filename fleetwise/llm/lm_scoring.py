@@ -1,10 +1,12 @@
 """Scoring documents by cross-entropy difference between a target and a background language model.
 
-Both are interpolated bigram models with the same smoothing over one shared vocabulary: hashed words and
-word pairs. The target model counts the documents known to be good, the background model all
-documents. A document's score is the mean over its words of the target model's loss less the background model's;
-the lower it is, the more the document reads like the target. When a document is scored its own counts are
-taken out of both models first, so that a text is never judged by having been seen.
+Both are interpolated bigram models with the same smoothing over one shared vocabulary, the words of all documents. The target
+model counts the documents known to be good, the background model all documents. A document's score is the mean over its words of the
+target model's loss less the background model's; the lower it is, the more the document reads like the target. When a document is
+scored its own counts are taken out of both models first, so that a text is never judged by having been seen.
+
+The models are tables with a row for each word and pair of words, so they grow with the corpus. Documents are dealt into blocks of
+bounded size. A block sends each of its words and pairs once, with its counts, and gets back the counts of the corpus; no task holds a model.
 """
 
 from __future__ import annotations
@@ -14,19 +16,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwise.llm.blocks import hashed_words, mix, text_blocks
+from fleetwise.llm.blocks import BLOCK_BYTES, hashed_words, mix, text_blocks
 from fleetwise.session import store_for_run
 
-WORDS, PAIRS = 1 << 18, 1 << 20
+SLICES = 8
 PAIR_SHARE = 0.5
 SMOOTHING = 0.1
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its own number and that of the pair with the word before it, and where each text's words begin.
+    """For each word its own key (odd) and that of the pair with the word before it (even), and where each text's words begin.
 
     A text's first word is paired with a mark for the beginning.
     """
@@ -34,88 +37,125 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     before = np.zeros(len(words), np.uint64)
     before[1:] = words[:-1]
     before[offsets[:-1][np.diff(offsets) > 0]] = 1
-    single = (words % np.uint64(WORDS)).astype(np.int64)
-    pair = WORDS + (mix(before * np.uint64(3) + words) % np.uint64(PAIRS)).astype(np.int64)
-    return single, pair, offsets
+    pairs = mix(before * np.uint64(3) + words)
+    return words | np.uint64(1), pairs & ~np.uint64(1), offsets
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, WORDS + PAIRS), np.int64)
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the rows by blocks of at most about ``SLICES * BLOCK_BYTES`` of text; a longer text adds to one block only."""
+    block, size = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
-        good = np.asarray(batch.column(2))
         for start, texts in text_blocks(batch):
-            single, pair, offsets = _features(texts)
-            in_target = np.repeat(good[start:start + len(texts)], np.diff(offsets))
-            for numbers in (single, pair):
-                counts[0] += np.bincount(numbers, minlength=WORDS + PAIRS)
-                counts[1] += np.bincount(numbers[in_target], minlength=WORDS + PAIRS)
-    seen = np.flatnonzero(counts[0])
-    for i in range(0, len(seen), 50_000):
-        part = seen[i:i + 50_000]
-        yield pa.record_batch([pa.array(part.astype(np.int32)), pa.array(counts[0, part]), pa.array(counts[1, part])],
-                              ["number", "background", "target"])
+            if size >= (SLICES - 1) * BLOCK_BYTES:
+                block, size = block + 1, 0
+            size += texts.nbytes
+            part = batch.slice(start, len(texts))
+            yield pa.record_batch([*part.columns, pa.array(np.full(len(part), block))], [*part.schema.names, "block"])
 
 
-def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
-    """Score every document: ``doc_id``, ``n_words``, ``in_target``, ``target_loss``, ``background_loss`` and ``score``.
+def _tally(keys: np.ndarray, background: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    names, place = np.unique(keys, return_inverse=True)
+    return names, np.bincount(place, background, len(names)), np.bincount(place, target, len(names))
 
-    ``target`` lists the ``doc_id`` of documents known to be good. Losses are natural logarithms per word; they are null
-    for null texts and texts without words. Counts cover all documents; the models have a fixed size.
-    """
-    spark = docs.sparkSession
-    good = target.select("doc_id").distinct().withColumn("in_target", F.lit(True))
-    marked = store_for_run(docs.select("doc_id", "text").join(good, "doc_id", "left").withColumn(
-        "in_target", F.coalesce("in_target", F.lit(False))), "scored-documents")
-    sums = (marked.mapInArrow(_counted, "number int, background long, target long")
-            .groupBy("number").agg(F.sum("background").alias("background"), F.sum("target").alias("target")).toArrow())
-    model = np.zeros((2, WORDS + PAIRS), np.float32)
-    for i in range(2):
-        model[i, np.asarray(sums.column(0))] = np.asarray(sums.column(1 + i))
-    shared = spark.sparkContext.broadcast(model)
-
-    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        totals = model[:, :WORDS].sum(1, dtype=np.float64)
-        for batch in batches:
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's words and pairs with their counts in all its documents and in those of the target."""
+    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    current = None
+
+    def summed() -> Iterator[pa.RecordBatch]:
+        if held:
+            keys, background, target = _tally(*map(np.concatenate, zip(*held)))
+            for i in range(0, len(keys), 50_000):
+                part = slice(i, i + 50_000)
+                yield pa.record_batch([
+                    pa.array(np.full(len(keys[part]), current)), pa.array(keys[part].view(np.int64)),
+                    pa.array(background[part].astype(np.int64)), pa.array(target[part].astype(np.int64))],
+                    ["block", "key", "background", "target"])
+
+    for batch in batches:
+        blocks = np.asarray(batch.column(3))
+        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)] if len(blocks) else [0]
+        for first, last in zip(edges[:-1], edges[1:]):
+            if blocks[first] != current:
+                yield from summed()
+                held, current = [], blocks[first]
+            rows = batch.slice(first, last - first)
+            good = np.asarray(rows.column(2))
+            for start, texts in text_blocks(rows):
+                single, pair, offsets = _features(texts)
+                in_target = np.repeat(good[start:start + len(texts)], np.diff(offsets))
+                held.append(_tally(np.concatenate([single, pair]), np.ones(2 * len(single)), np.tile(in_target, 2)))
+    yield from summed()
+
+
+def _losses(totals: tuple[int, int], vocabulary: int):
+    """Score the documents of a block with the corpus counts of its words and pairs; a key without counts is in no other text."""
+    def run(docs: pa.Table, known: pa.Table) -> pa.Table:
+        keys, first = np.unique(np.asarray(known["key"]).view(np.uint64), return_index=True)
+        model = np.zeros((2, len(keys) + 1))
+        model[0, :-1], model[1, :-1] = np.asarray(known["background"])[first], np.asarray(known["target"])[first]
+        sought = np.append(keys, np.uint64(0))
+
+        def places(numbers: np.ndarray) -> np.ndarray:
+            at = np.searchsorted(keys, numbers)
+            return np.where(sought[at] == numbers, at, len(keys))
+
+        out = []
+        for batch in docs.combine_chunks().to_batches():
             good = np.asarray(batch.column(2))
             for start, texts in text_blocks(batch):
                 single, pair, offsets = _features(texts)
+                single, pair = places(single), places(pair)
                 n = np.diff(offsets)
                 owner = np.repeat(np.arange(len(texts)), n)
                 member = good[start:start + len(texts)]
-                own = [_own_counts(owner, numbers) for numbers in (single, pair)]
-                previous = np.concatenate([[0], single[:-1]]) if len(single) else single
-                previous_own = np.concatenate([[0], own[0][:-1]]) if len(single) else own[0]
+                own, own_pair = (_own_counts(owner, numbers, len(keys) + 1) for numbers in (single, pair))
                 opening = np.zeros(len(single), bool)
                 opening[offsets[:-1][n > 0]] = True
                 mean = []
-                for i, out in enumerate((np.ones(len(texts), bool), member)):
-                    less = out[owner]
-                    alone = model[i, single] - less * own[0]
-                    total = (totals[i] - out * n)[owner]
-                    p = (np.maximum(alone, 0) + SMOOTHING) / (total + SMOOTHING * WORDS)
-                    context = np.maximum(model[i, previous] - less * previous_own, 0)
-                    both = np.minimum(np.maximum(model[i, pair] - less * own[1], 0), context)
-                    known = (context > 0) & ~opening
-                    follows = both / np.maximum(context, 1)
-                    p = np.where(known, PAIR_SHARE * follows + (1 - PAIR_SHARE) * p, p)
+                for i, seen in enumerate((np.ones(len(texts), bool), member)):
+                    less = seen[owner]
+                    alone = np.maximum(model[i, single] - less * own, 0)
+                    p = (alone + SMOOTHING) / ((totals[i] - seen * n)[owner] + SMOOTHING * vocabulary)
+                    context = np.concatenate([[0], alone[:-1]])[:len(alone)]
+                    both = np.minimum(np.maximum(model[i, pair] - less * own_pair, 0), context)
+                    p = np.where((context > 0) & ~opening, PAIR_SHARE * both / np.maximum(context, 1) + (1 - PAIR_SHARE) * p, p)
                     mean.append(-np.bincount(owner, np.log(p), len(texts)) / np.maximum(n, 1))
                 none = n == 0
-                yield pa.record_batch([
+                out.append(pa.record_batch([
                     batch.column(0).slice(start, len(texts)), pa.array(n.astype(np.int64)), pa.array(member),
                     pa.array(mean[1], mask=none), pa.array(mean[0], mask=none), pa.array(mean[1] - mean[0], mask=none)],
-                    ["doc_id", "n_words", "in_target", "target_loss", "background_loss", "score"])
+                    ["doc_id", "n_words", "in_target", "target_loss", "background_loss", "score"]))
+        return pa.Table.from_batches(out)
+    return run
 
-    return marked.mapInArrow(losses, "doc_id long, n_words long, in_target boolean, target_loss double, "
-                                     "background_loss double, score double")
 
-
-def _own_counts(owner: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+def _own_counts(owner: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
     """For each word, how often its number occurs in its own text."""
-    _, place, counts = np.unique(owner * (WORDS + PAIRS) + numbers, return_inverse=True, return_counts=True)
+    _, place, counts = np.unique(owner * size + numbers, return_inverse=True, return_counts=True)
     return counts[place]
 
 
+def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
+    """Score every document: ``doc_id``, ``n_words``, ``in_target``, ``target_loss``, ``background_loss`` and ``score``.
+
+    ``target`` lists the ``doc_id`` of documents known to be good. Losses are natural logarithms per word; they are null
+    for null texts and texts without words. Counts cover all documents.
+    """
+    good = target.select("doc_id").distinct().withColumn("in_target", F.lit(True))
+    marked = docs.select("doc_id", "text").join(good, "doc_id", "left").withColumn("in_target", F.coalesce("in_target", F.lit(False)))
+    blocks = store_for_run(marked.mapInArrow(_in_blocks, "doc_id long, text string, in_target boolean, block long"), "scored-documents")
+    counts = store_for_run(blocks.mapInArrow(_counted, "block long, key long, background long, target long"), "word-counts")
+    size = counts.where("key % 2 <> 0").agg(F.sum("background"), F.sum("target"), F.count_distinct("key")).first()
+    # A key has one row for each block that holds it, so no window grows with the number of documents in a block.
+    everywhere = Window.partitionBy("key")
+    known = counts.select("block", "key", *[F.sum(c).over(everywhere).alias(c) for c in ("background", "target")]).where("background > 1")
+    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
+        _losses((size[0] or 0, size[1] or 0), size[2]), "doc_id long, n_words long, in_target boolean, target_loss double, "
+                                                        "background_loss double, score double")
+
+
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents against those that reviewers marked as good and not toxic."""
     labels = spark.read.parquet(os.path.join(sf_dir, "labels.parquet"))

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -137,3 +139,34 @@ def test_scores_tell_prose_from_noise(spark):
     assert len(scored) > 30 and all(r.predicted == (r.doc_id % 3 > 0) for r in scored)
     losses = {r.doc_id: r.score for r in score_documents(docs, labels.where("quality = 1 AND doc_id < 150")).collect()}
     assert losses[300] is None and max(losses[i] for i in range(151, 300) if i % 3) < min(losses[i] for i in range(0, 300, 3))
+
+
+def test_language_model_scores_match_counting_by_hand(spark, docs, rows, empty):
+    good = {r[0] for r in rows[:12]}
+    words = {r[0]: re.findall(r"[^\x20\x09-\x0D]+", (r[1] or "").lower()) for r in rows}
+    vocabulary = len({w for text in words.values() for w in text})
+    assert len(words) == len(rows)
+
+    def loss(doc_id, members):
+        others = [text for i, text in words.items() if i in members and i != doc_id]
+        single = Counter(w for text in others for w in text)
+        pairs = Counter(p for text in others for p in zip(text, text[1:]))
+        total, before = 0.0, None
+        for word in words[doc_id]:
+            p = (single[word] + 0.1) / (single.total() + 0.1 * vocabulary)
+            if before is not None and single[before]:
+                p = 0.5 * pairs[before, word] / single[before] + 0.5 * p
+            total, before = total - math.log(p), word
+        return total / len(words[doc_id])
+
+    target = spark.createDataFrame([(i,) for i in good] * 2 + [(None,), (999,)], "doc_id long")
+    got = {r.doc_id: r for r in score_documents(docs, target).collect()}
+    assert set(got) == set(words)
+    for doc_id, text in words.items():
+        row = got[doc_id]
+        assert (row.n_words, row.in_target) == (len(text), doc_id in good)
+        if text:
+            assert row.target_loss == pytest.approx(loss(doc_id, good)) and row.background_loss == pytest.approx(loss(doc_id, set(words)))
+        else:
+            assert row.score is None
+    assert score_documents(empty, target).count() == 0
