@@ -6,7 +6,8 @@ target model's loss less the background model's; the lower it is, the more the d
 scored its own counts are taken out of both models first, so that a text is never judged by having been seen.
 
 The models are tables with a row for each word and pair of words, so they grow with the corpus. Documents are dealt into blocks of
-bounded size. A block sends each of its words and pairs once, with its counts, and gets back the counts of the corpus; no task holds a model.
+bounded size and the hashes of words and pairs into ranges, more of them the larger the corpus. A block sends each range its own words and
+pairs once, packed, and gets back those that occur again anywhere, with the counts of the corpus; no task holds a whole model.
 """
 
 from __future__ import annotations
@@ -17,13 +18,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwise.llm.blocks import BLOCK_BYTES, hashed_words, mix, text_blocks
 from fleetwise.session import store_for_run
 
 SLICES = 8
+RANGE_BYTES = 12 << 20
 PAIR_SHARE = 0.5
 SMOOTHING = 0.1
 
@@ -58,43 +60,80 @@ def _tally(keys: np.ndarray, background: np.ndarray, target: np.ndarray) -> tupl
     return names, np.bincount(place, background, len(names)), np.bincount(place, target, len(names))
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each block's words and pairs with their counts in all its documents and in those of the target."""
-    held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    current = None
+def _pack(keys: np.ndarray, background: np.ndarray, target: np.ndarray) -> bytes:
+    """Ascending keys with their two counts, as gaps and counts split into byte planes and compressed."""
+    columns = [np.diff(keys, prepend=np.uint64(0)), background.astype(np.uint64), target.astype(np.uint64)]
+    return pa.compress(np.concatenate([c.view(np.uint8).reshape(-1, 8).T for c in columns]).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    for n, packed in zip(table["n"].to_pylist(), table["packed"].to_pylist()):
+        planes = np.frombuffer(pa.decompress(packed, 24 * n, "zstd", asbytes=True), np.uint8).reshape(3, 8, n)
+        gaps, background, target = (np.ascontiguousarray(c.T).view(np.uint64).reshape(n) for c in planes)
+        yield np.cumsum(gaps, dtype=np.uint64), background, target
+
+
+def _counted(ranges: int):
+    """Each block's words and pairs with their counts in all its documents and in those of the target, packed by key range."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        current = None
+
+        def packed() -> Iterator[pa.RecordBatch]:
+            if held:
+                tally = _tally(*map(np.concatenate, zip(*held)))
+                numbers = _range_of(tally[0], ranges)
+                edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)]
+                for a, b in zip(edges[:-1], edges[1:]):
+                    if a < b:
+                        yield pa.record_batch([pa.array([int(current)]), pa.array([int(numbers[a])]), pa.array([int(b - a)]),
+                                               pa.array([_pack(*(c[a:b] for c in tally))])], ["block", "range", "n", "packed"])
+
+        for batch in batches:
+            blocks = np.asarray(batch.column(3))
+            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)] if len(blocks) else [0]
+            for first, last in zip(edges[:-1], edges[1:]):
+                if blocks[first] != current:
+                    yield from packed()
+                    held, current = [], blocks[first]
+                rows = batch.slice(first, last - first)
+                good = np.asarray(rows.column(2))
+                for start, texts in text_blocks(rows):
+                    single, pair, offsets = _features(texts)
+                    in_target = np.repeat(good[start:start + len(texts)], np.diff(offsets))
+                    held.append(_tally(np.concatenate([single, pair]), np.ones(2 * len(single)), np.tile(in_target, 2)))
+        yield from packed()
+    return run
 
-    def summed() -> Iterator[pa.RecordBatch]:
-        if held:
-            keys, background, target = _tally(*map(np.concatenate, zip(*held)))
-            for i in range(0, len(keys), 50_000):
-                part = slice(i, i + 50_000)
-                yield pa.record_batch([
-                    pa.array(np.full(len(keys[part]), current)), pa.array(keys[part].view(np.int64)),
-                    pa.array(background[part].astype(np.int64)), pa.array(target[part].astype(np.int64))],
-                    ["block", "key", "background", "target"])
 
-    for batch in batches:
-        blocks = np.asarray(batch.column(3))
-        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)] if len(blocks) else [0]
-        for first, last in zip(edges[:-1], edges[1:]):
-            if blocks[first] != current:
-                yield from summed()
-                held, current = [], blocks[first]
-            rows = batch.slice(first, last - first)
-            good = np.asarray(rows.column(2))
-            for start, texts in text_blocks(rows):
-                single, pair, offsets = _features(texts)
-                in_target = np.repeat(good[start:start + len(texts)], np.diff(offsets))
-                held.append(_tally(np.concatenate([single, pair]), np.ones(2 * len(single)), np.tile(in_target, 2)))
-    yield from summed()
+def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
+    return ((keys >> np.uint64(32)) * np.uint64(ranges)) >> np.uint64(32)
+
+
+def _summed(requests: pa.Table) -> pa.Table:
+    """Add up one key range over all blocks and answer each block; the first answer also carries the sizes of the range's models."""
+    asked = list(_unpack(requests))
+    keys, place = np.unique(np.concatenate([keys for keys, *_ in asked]), return_inverse=True)
+    background, target = (np.bincount(place, np.concatenate([a[i] for a in asked]), len(keys)) for i in (1, 2))
+    words = keys % np.uint64(2) == 1
+    sizes = [int(background[words].sum()), int(target[words].sum()), int(words.sum())]
+    ends, known = np.cumsum([len(own) for own, *_ in asked]), []
+    for (own, *_), end in zip(asked, ends):
+        at = place[end - len(own):end]
+        at = at[background[at] > 1]
+        known.append((len(at), _pack(keys[at], background[at], target[at])))
+    rest = [0] * (len(asked) - 1)
+    return pa.table({"block": requests["block"], "n": pa.array([n for n, _ in known], pa.int64()), "packed": [p for _, p in known],
+                     **{name: pa.array([size, *rest], pa.int64()) for name, size in zip(("background", "target", "vocabulary"), sizes)}})
 
 
 def _losses(totals: tuple[int, int], vocabulary: int):
     """Score the documents of a block with the corpus counts of its words and pairs; a key without counts is in no other text."""
     def run(docs: pa.Table, known: pa.Table) -> pa.Table:
-        keys, first = np.unique(np.asarray(known["key"]).view(np.uint64), return_index=True)
+        answers = [np.concatenate(c) for c in zip(*_unpack(known))] or [np.zeros(0, np.uint64)] * 3
+        keys, first = np.unique(answers[0], return_index=True)
         model = np.zeros((2, len(keys) + 1))
-        model[0, :-1], model[1, :-1] = np.asarray(known["background"])[first], np.asarray(known["target"])[first]
+        model[0, :-1], model[1, :-1] = answers[1][first], answers[2][first]
         sought = np.append(keys, np.uint64(0))
 
         def places(numbers: np.ndarray) -> np.ndarray:
@@ -146,14 +185,14 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     good = target.select("doc_id").distinct().withColumn("in_target", F.lit(True))
     marked = docs.select("doc_id", "text").join(good, "doc_id", "left").withColumn("in_target", F.coalesce("in_target", F.lit(False)))
     blocks = store_for_run(marked.mapInArrow(_in_blocks, "doc_id long, text string, in_target boolean, block long"), "scored-documents")
-    counts = store_for_run(blocks.mapInArrow(_counted, "block long, key long, background long, target long"), "word-counts")
-    size = counts.where("key % 2 <> 0").agg(F.sum("background"), F.sum("target"), F.count_distinct("key")).first()
-    # A key has one row for each block that holds it, so no window grows with the number of documents in a block.
-    everywhere = Window.partitionBy("key")
-    known = counts.select("block", "key", *[F.sum(c).over(everywhere).alias(c) for c in ("background", "target")]).where("background > 1")
-    return blocks.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(
-        _losses((size[0] or 0, size[1] or 0), size[2]), "doc_id long, n_words long, in_target boolean, target_loss double, "
-                                                        "background_loss double, score double")
+    size = blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    requests = blocks.mapInArrow(_counted(1 + size // RANGE_BYTES), "block long, range long, n long, packed binary")
+    known = store_for_run(requests.groupBy("range").applyInArrow(
+        _summed, "block long, n long, packed binary, background long, target long, vocabulary long"), "word-counts")
+    background, target_size, vocabulary = (n or 0 for n in known.agg(*[F.sum(c) for c in ("background", "target", "vocabulary")]).first())
+    return blocks.groupBy("block").cogroup(known.select("block", "n", "packed").groupBy("block")).applyInArrow(
+        _losses((background, target_size), vocabulary),
+        "doc_id long, n_words long, in_target boolean, target_loss double, background_loss double, score double")
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter
 
 import pytest
 
+from fleetwise.llm import lm_scoring
 from fleetwise.llm.fingerprints import fingerprint_documents
 from fleetwise.llm.lm_scoring import score_documents
 from fleetwise.llm.mixing import mix_sources, schedule, whole_parts
@@ -141,7 +142,8 @@ def test_scores_tell_prose_from_noise(spark):
     assert losses[300] is None and max(losses[i] for i in range(151, 300) if i % 3) < min(losses[i] for i in range(0, 300, 3))
 
 
-def test_language_model_scores_match_counting_by_hand(spark, docs, rows, empty):
+def test_language_model_scores_match_counting_by_hand(spark, docs, rows, empty, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "RANGE_BYTES", 5_000)
     good = {r[0] for r in rows[:12]}
     words = {r[0]: re.findall(r"[^\x20\x09-\x0D]+", (r[1] or "").lower()) for r in rows}
     vocabulary = len({w for text in words.values() for w in text})
