@@ -7,7 +7,7 @@ scored its own counts are taken out of both models first, so that a text is neve
 
 The models are tables with a row for each word and pair of words, so they grow with the corpus. Documents are dealt into blocks of
 bounded size and the hashes of words and pairs into ranges, more of them the larger the corpus. A block sends each range its own words and
-pairs once, packed, and gets back those that occur again anywhere, with the counts of the corpus; no task holds a whole model.
+pairs once, packed, and gets back the counts of the corpus in the same order; no task holds a whole model.
 """
 
 from __future__ import annotations
@@ -44,15 +44,17 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number the rows by blocks of at most about ``SLICES * BLOCK_BYTES`` of text; a longer text adds to one block only."""
-    block, size = TaskContext.get().partitionId() << 32, 0
+    """Number the blocks, of at most about ``SLICES * BLOCK_BYTES`` of text or one longer text more, and the rows."""
+    block, size, row = TaskContext.get().partitionId() << 32, 0, 0
     for batch in batches:
         for start, texts in text_blocks(batch):
             if size >= (SLICES - 1) * BLOCK_BYTES:
                 block, size = block + 1, 0
             size += texts.nbytes
             part = batch.slice(start, len(texts))
-            yield pa.record_batch([*part.columns, pa.array(np.full(len(part), block))], [*part.schema.names, "block"])
+            yield pa.record_batch([*part.columns, pa.array(np.full(len(part), block)), pa.array(np.arange(row, row + len(part)))],
+                                  [*part.schema.names, "block", "row"])
+            row += len(part)
 
 
 def _tally(keys: np.ndarray, background: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -60,24 +62,22 @@ def _tally(keys: np.ndarray, background: np.ndarray, target: np.ndarray) -> tupl
     return names, np.bincount(place, background, len(names)), np.bincount(place, target, len(names))
 
 
-def _pack(keys: np.ndarray, background: np.ndarray, target: np.ndarray) -> bytes:
-    """Ascending keys with their two counts, as gaps and counts split into byte planes and compressed."""
-    columns = [np.diff(keys, prepend=np.uint64(0)), background.astype(np.uint64), target.astype(np.uint64)]
-    return pa.compress(np.concatenate([c.view(np.uint8).reshape(-1, 8).T for c in columns]).tobytes(), "zstd", asbytes=True)
+def _pack(*columns: np.ndarray) -> bytes:
+    """Columns of unsigned numbers, split into byte planes and compressed."""
+    planes = [c.astype(np.uint64).view(np.uint8).reshape(-1, 8).T for c in columns]
+    return pa.compress(np.concatenate(planes).tobytes(), "zstd", asbytes=True)
 
 
-def _unpack(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    for n, packed in zip(table["n"].to_pylist(), table["packed"].to_pylist()):
-        planes = np.frombuffer(pa.decompress(packed, 24 * n, "zstd", asbytes=True), np.uint8).reshape(3, 8, n)
-        gaps, background, target = (np.ascontiguousarray(c.T).view(np.uint64).reshape(n) for c in planes)
-        yield np.cumsum(gaps, dtype=np.uint64), background, target
+def _unpack(n: int, packed: bytes, columns: int) -> list[np.ndarray]:
+    planes = np.frombuffer(pa.decompress(packed, 8 * columns * n, "zstd", asbytes=True), np.uint8).reshape(columns, 8, n)
+    return [np.ascontiguousarray(c.T).view(np.uint64).reshape(n) for c in planes]
 
 
 def _counted(ranges: int):
     """Each block's words and pairs with their counts in all its documents and in those of the target, packed by key range."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        current = None
+        current = begin = following = None
 
         def packed() -> Iterator[pa.RecordBatch]:
             if held:
@@ -86,16 +86,19 @@ def _counted(ranges: int):
                 edges = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)]
                 for a, b in zip(edges[:-1], edges[1:]):
                     if a < b:
-                        yield pa.record_batch([pa.array([int(current)]), pa.array([int(numbers[a])]), pa.array([int(b - a)]),
-                                               pa.array([_pack(*(c[a:b] for c in tally))])], ["block", "range", "n", "packed"])
+                        keys, *counts = (c[a:b] for c in tally)
+                        yield pa.record_batch([
+                            *[pa.array([int(x)], pa.int64()) for x in (current, begin, numbers[a], b - a)],
+                            pa.array([_pack(np.diff(keys, prepend=np.uint64(0)), *counts)])], ["block", "begin", "range", "n", "packed"])
 
         for batch in batches:
-            blocks = np.asarray(batch.column(3))
-            edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(blocks)] if len(blocks) else [0]
+            blocks, numbers = np.asarray(batch.column(3)), np.asarray(batch.column(4))
+            edges = [0, *(np.flatnonzero((np.diff(blocks) != 0) | (np.diff(numbers) != 1)) + 1), len(blocks)] if len(blocks) else [0]
             for first, last in zip(edges[:-1], edges[1:]):
-                if blocks[first] != current:
+                if blocks[first] != current or numbers[first] != following:
                     yield from packed()
-                    held, current = [], blocks[first]
+                    held, current, begin = [], blocks[first], numbers[first]
+                following = numbers[last - 1] + 1
                 rows = batch.slice(first, last - first)
                 good = np.asarray(rows.column(2))
                 for start, texts in text_blocks(rows):
@@ -111,65 +114,65 @@ def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def _summed(requests: pa.Table) -> pa.Table:
-    """Add up one key range over all blocks and answer each block; the first answer also carries the sizes of the range's models."""
-    asked = list(_unpack(requests))
-    keys, place = np.unique(np.concatenate([keys for keys, *_ in asked]), return_inverse=True)
+    """Add up one key range over all blocks and answer each request; the first answer also carries the sizes of the range's models."""
+    asked = [_unpack(n, packed, 3) for n, packed in zip(requests["n"].to_pylist(), requests["packed"].to_pylist())]
+    keys, place = np.unique(np.concatenate([np.cumsum(gaps, dtype=np.uint64) for gaps, *_ in asked]), return_inverse=True)
     background, target = (np.bincount(place, np.concatenate([a[i] for a in asked]), len(keys)) for i in (1, 2))
     words = keys % np.uint64(2) == 1
     sizes = [int(background[words].sum()), int(target[words].sum()), int(words.sum())]
-    ends, known = np.cumsum([len(own) for own, *_ in asked]), []
-    for (own, *_), end in zip(asked, ends):
-        at = place[end - len(own):end]
-        at = at[background[at] > 1]
-        known.append((len(at), _pack(keys[at], background[at], target[at])))
+    own = np.split(place, np.cumsum([len(gaps) for gaps, *_ in asked])[:-1])
     rest = [0] * (len(asked) - 1)
-    return pa.table({"block": requests["block"], "n": pa.array([n for n, _ in known], pa.int64()), "packed": [p for _, p in known],
+    return pa.table({**{name: requests[name] for name in ("block", "begin", "range", "n")},
+                     "packed": [_pack(background[at], target[at]) for at in own],
                      **{name: pa.array([size, *rest], pa.int64()) for name, size in zip(("background", "target", "vocabulary"), sizes)}})
 
 
 def _losses(totals: tuple[int, int], vocabulary: int):
-    """Score the documents of a block with the corpus counts of its words and pairs; a key without counts is in no other text."""
-    def run(docs: pa.Table, known: pa.Table) -> pa.Table:
-        answers = [np.concatenate(c) for c in zip(*_unpack(known))] or [np.zeros(0, np.uint64)] * 3
-        keys, first = np.unique(answers[0], return_index=True)
-        model = np.zeros((2, len(keys) + 1))
-        model[0, :-1], model[1, :-1] = answers[1][first], answers[2][first]
-        sought = np.append(keys, np.uint64(0))
-
-        def places(numbers: np.ndarray) -> np.ndarray:
-            at = np.searchsorted(keys, numbers)
-            return np.where(sought[at] == numbers, at, len(keys))
+    """Score the documents of a block with the answers to its requests.
 
+    A request covers the rows from ``begin`` to the next one's. Its keys are found again from the texts, in the order of the answers.
+    """
+    def run(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        docs = docs.sort_by("row").combine_chunks()
+        answers = answers.sort_by([("begin", "ascending"), ("range", "ascending")])
+        counts: dict[int, list] = {0: []}
+        for begin, n, packed in zip(*(answers[c].to_pylist() for c in ("begin", "n", "packed"))):
+            counts.setdefault(begin, []).append(_unpack(n, packed, 2))
+        edges = [*np.searchsorted(np.asarray(docs["row"]), sorted(counts)), len(docs)]
         out = []
-        for batch in docs.combine_chunks().to_batches():
-            good = np.asarray(batch.column(2))
-            for start, texts in text_blocks(batch):
-                single, pair, offsets = _features(texts)
-                single, pair = places(single), places(pair)
-                n = np.diff(offsets)
-                owner = np.repeat(np.arange(len(texts)), n)
-                member = good[start:start + len(texts)]
-                own, own_pair = (_own_counts(owner, numbers, len(keys) + 1) for numbers in (single, pair))
-                opening = np.zeros(len(single), bool)
-                opening[offsets[:-1][n > 0]] = True
-                mean = []
-                for i, seen in enumerate((np.ones(len(texts), bool), member)):
-                    less = seen[owner]
-                    alone = np.maximum(model[i, single] - less * own, 0)
-                    p = (alone + SMOOTHING) / ((totals[i] - seen * n)[owner] + SMOOTHING * vocabulary)
-                    context = np.concatenate([[0], alone[:-1]])[:len(alone)]
-                    both = np.minimum(np.maximum(model[i, pair] - less * own_pair, 0), context)
-                    p = np.where((context > 0) & ~opening, PAIR_SHARE * both / np.maximum(context, 1) + (1 - PAIR_SHARE) * p, p)
-                    mean.append(-np.bincount(owner, np.log(p), len(texts)) / np.maximum(n, 1))
-                none = n == 0
-                out.append(pa.record_batch([
-                    batch.column(0).slice(start, len(texts)), pa.array(n.astype(np.int64)), pa.array(member),
-                    pa.array(mean[1], mask=none), pa.array(mean[0], mask=none), pa.array(mean[1] - mean[0], mask=none)],
-                    ["doc_id", "n_words", "in_target", "target_loss", "background_loss", "score"]))
+        for begin, first, last in zip(sorted(counts), edges[:-1], edges[1:]):
+            model = np.concatenate([np.stack(c) for c in counts[begin]], axis=1).astype(np.float64) if counts[begin] else np.zeros((2, 0))
+            rows = [b.slice(start, len(texts)) for b in docs.slice(first, last - first).to_batches() for start, texts in text_blocks(b)]
+            features = [_features(b.column(1)) for b in rows]
+            keys = np.unique(np.concatenate([np.unique(np.concatenate(f[:2])) for f in features])) if features else np.zeros(0, np.uint64)
+            out += [_scored(b, *(np.searchsorted(keys, k) for k in f[:2]), f[2], model, totals, vocabulary) for b, f in zip(rows, features)]
         return pa.Table.from_batches(out)
     return run
 
 
+def _scored(docs: pa.RecordBatch, single: np.ndarray, pair: np.ndarray, offsets: np.ndarray, model: np.ndarray,
+            totals: tuple[int, int], vocabulary: int) -> pa.RecordBatch:
+    n, member = np.diff(offsets), np.asarray(docs.column(2))
+    owner = np.repeat(np.arange(len(docs)), n)
+    own, own_pair = (_own_counts(owner, numbers, model.shape[1]) for numbers in (single, pair))
+    opening = np.zeros(len(single), bool)
+    opening[offsets[:-1][n > 0]] = True
+    mean = []
+    for i, seen in enumerate((np.ones(len(docs), bool), member)):
+        less = seen[owner]
+        alone = model[i, single] - less * own
+        p = (alone + SMOOTHING) / ((totals[i] - seen * n)[owner] + SMOOTHING * vocabulary)
+        context = np.concatenate([[0], alone[:-1]])[:len(alone)]
+        both = model[i, pair] - less * own_pair
+        p = np.where((context > 0) & ~opening, PAIR_SHARE * both / np.maximum(context, 1) + (1 - PAIR_SHARE) * p, p)
+        mean.append(-np.bincount(owner, np.log(p), len(docs)) / np.maximum(n, 1))
+    none = n == 0
+    return pa.record_batch([
+        docs.column(0), pa.array(n.astype(np.int64)), pa.array(member),
+        pa.array(mean[1], mask=none), pa.array(mean[0], mask=none), pa.array(mean[1] - mean[0], mask=none)],
+        ["doc_id", "n_words", "in_target", "target_loss", "background_loss", "score"])
+
+
 def _own_counts(owner: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
     """For each word, how often its number occurs in its own text."""
     _, place, counts = np.unique(owner * size + numbers, return_inverse=True, return_counts=True)
@@ -184,13 +187,13 @@ def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     """
     good = target.select("doc_id").distinct().withColumn("in_target", F.lit(True))
     marked = docs.select("doc_id", "text").join(good, "doc_id", "left").withColumn("in_target", F.coalesce("in_target", F.lit(False)))
-    blocks = store_for_run(marked.mapInArrow(_in_blocks, "doc_id long, text string, in_target boolean, block long"), "scored-documents")
+    blocks = store_for_run(marked.mapInArrow(_in_blocks, "doc_id long, text string, in_target boolean, block long, row long"), "scored-documents")
     size = blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    requests = blocks.mapInArrow(_counted(1 + size // RANGE_BYTES), "block long, range long, n long, packed binary")
+    requests = blocks.mapInArrow(_counted(1 + size // RANGE_BYTES), "block long, begin long, range long, n long, packed binary")
     known = store_for_run(requests.groupBy("range").applyInArrow(
-        _summed, "block long, n long, packed binary, background long, target long, vocabulary long"), "word-counts")
+        _summed, "block long, begin long, range long, n long, packed binary, background long, target long, vocabulary long"), "word-counts")
     background, target_size, vocabulary = (n or 0 for n in known.agg(*[F.sum(c) for c in ("background", "target", "vocabulary")]).first())
-    return blocks.groupBy("block").cogroup(known.select("block", "n", "packed").groupBy("block")).applyInArrow(
+    return blocks.groupBy("block").cogroup(known.select("block", "begin", "range", "n", "packed").groupBy("block")).applyInArrow(
         _losses((background, target_size), vocabulary),
         "doc_id long, n_words long, in_target boolean, target_loss double, background_loss double, score double")
 
