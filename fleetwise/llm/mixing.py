@@ -96,10 +96,15 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], block_chars:
 
 
 def in_training_order(docs: DataFrame, weights: dict[str | None, float], block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """The rows and columns of ``docs`` in training order, across partitions and inside them."""
+    """The rows of ``docs`` in training order, across partitions and inside them, with a column ``training_place`` more.
+
+    Stored files need not be read back in the order they were written, so later steps go by that column. No two rows share a value.
+    """
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = ["mix_slot", "mix_place"]
-    return mix_sources(docs, weights, block_chars).repartitionByRange(n, *order).sortWithinPartitions(*order).select(*docs.columns)
+    # A slot holds one block of one source, and the rows that start in a block start at different characters.
+    place = F.col("mix_slot") * block_chars + F.pmod("mix_place", F.lit(block_chars))
+    return (mix_sources(docs, weights, block_chars).select(*docs.columns, place.alias("training_place"))
+            .repartitionByRange(n, "training_place").sortWithinPartitions("training_place"))
 
 
 def mixed_order(spark: SparkSession, sf_dir: str) -> DataFrame:

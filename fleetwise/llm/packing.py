@@ -3,7 +3,8 @@
 Whole documents are kept together; only those longer than a sequence are cut. What is left to
 decide -- which shorter pieces share a sequence -- is solved by a grouping genetic algorithm on
 islands: cells of a few thousand pieces each evolve on several islands at once, whose best
-packings migrate to the next island between epochs.
+packings migrate to the next island between epochs. Documents with a training order are packed
+with others from the same stretch of it, and their sequences are numbered in that order.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import random
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ ISLANDS, EPOCHS = 2, 2
 MOST_TASKS = 10_000
 POPULATION, GENERATIONS = 4, 2
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+_PLACED = _PIECES + ", place long"
 _BEST = "cell long, island int, lengths array<int>, bins array<int>, arrived array<int>"
 
 
@@ -111,10 +114,11 @@ def _bins(numbers: list[int]) -> list[list[int]]:
     return bins
 
 
-def cut_documents(docs: DataFrame, capacity: int, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+def cut_documents(docs: DataFrame, capacity: int, tokenizer: str | None = None, end_id: int = 2, order: str | None = None) -> DataFrame:
     """Encode every text and cut it into pieces of at most ``capacity`` ids, the end id included.
 
-    Of a longer document the first piece takes the odd rest, so all others are full.
+    Of a longer document the first piece takes the odd rest, so all others are full. Each piece has its
+    document's value of the column ``order`` as ``place``, null without one.
     """
     vocabulary = tokenizer_path(tokenizer)
     end = end_id.to_bytes(4, "little")
@@ -123,36 +127,69 @@ def cut_documents(docs: DataFrame, capacity: int, tokenizer: str | None = None,
         encode = TextEncoder(vocabulary)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, text, place in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 ids = encode(text.as_py() or "") + end
                 n, start, piece = len(ids) // 4, 0, 0
                 while start < n:
                     length = (n - start) % capacity or capacity
-                    rows.append((doc_id, piece, start, length, zlib.crc32(ids[4 * start:4 * (start + length)])))
+                    rows.append((doc_id, piece, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]), place))
                     start, piece = start + length, piece + 1
-            columns = list(zip(*rows)) or [()] * 5
-            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            columns = list(zip(*rows)) or [()] * 6
+            kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                  ["doc_id", "piece", "start", "length", "ids_crc32"])
+                                  ["doc_id", "piece", "start", "length", "ids_crc32", "place"])
 
-    return docs.select("doc_id", "text").mapInArrow(pieces, _PIECES)
+    place = F.lit(None) if order is None else F.col(order)
+    return docs.select("doc_id", "text", place.cast("long").alias("place")).mapInArrow(pieces, _PLACED)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, cell: int = CELL, islands: int = ISLANDS, epochs: int = EPOCHS) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to stored pieces, none longer than ``capacity``.
+def deal_at_random(pieces: DataFrame, capacity: int, cell: int = CELL) -> DataFrame:
+    """Number pieces in ``place``, in no set order, and deal those shorter than ``capacity`` at random into cells of about ``cell``."""
+    numbered = store_for_run(pieces.withColumn("place", F.monotonically_increasing_id()), "packing-pieces")
+    cells = max(1, round(numbered.where(F.col("length") < capacity).count() / cell))
+    return numbered.withColumn("cell", F.when(F.col("length") < capacity, F.floor(F.rand(seed=11) * cells)))
 
-    Full pieces are sequences of their own. The others are dealt at random into cells of about ``cell``
-    pieces, so that no document or source is ever gathered in one task; a cell loses at most about one
-    sequence against a perfect packing. Rows with equal ids or null ids are packed like any others.
+
+def deal_in_order(pieces: DataFrame, capacity: int, cell: int = CELL) -> DataFrame:
+    """Number pieces anew in the order of ``place``; cells are consecutive stretches of about ``cell`` pieces shorter than ``capacity``."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            short = np.cumsum(np.asarray(batch.column("length")) < capacity) + before
+            before = int(short[-1]) if len(short) else before
+            yield batch.append_column("short", pa.array(short, pa.int64()))
+
+    n = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Texts are encoded once: finding the ranges reads all pieces too.
+    ordered = (store_for_run(pieces, "packing-pieces").repartitionByRange(n, "place", "piece").sortWithinPartitions("place", "piece")
+               .withColumn("place", F.monotonically_increasing_id()))
+    numbered = store_for_run(ordered.mapInArrow(counted, _PLACED + ", short long"), "packing-order")
+    # The upper bits of a place are the number of its partition.
+    part = F.shiftright("place", 33)
+    total, before = 0, []
+    for row in numbered.groupBy(part.alias("part")).agg(F.max("short").alias("n")).orderBy("part").collect():
+        before.append((row["part"], total))
+        total += row["n"]
+    starts = pieces.sparkSession.createDataFrame(before, "part long, before long")
+    nth = F.col("before") + F.col("short") - 1
+    return numbered.join(F.broadcast(starts), part == F.col("part")).withColumn(
+        "cell", F.when(F.col("length") < capacity, F.floor(nth * max(1, round(total / cell)) / max(1, total)))).drop("part", "before", "short")
+
+
+def pack_pieces(pieces: DataFrame, capacity: int, islands: int = ISLANDS, epochs: int = EPOCHS) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces dealt into cells, none longer than ``capacity``.
+
+    Full pieces are sequences of their own. The others share sequences inside their cell, so that no document or
+    source is ever gathered in one task; a cell loses at most about one sequence against a perfect packing.
+    A sequence has the place of its longest piece as its id, so ids follow the order of the pieces.
+    Rows with equal ids or null ids are packed like any others.
     """
     full = pieces.where(F.col("length") == capacity).select(
-        "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
-    short = pieces.where(F.col("length") < capacity)
-    cells = max(1, round(short.count() / cell))
-    numbered = short.withColumn("cell", F.floor(F.rand(seed=11) * cells))
-    dealt = store_for_run(numbered.groupBy("cell").agg(
-        F.sort_array(F.collect_list(F.struct("length", "doc_id", "piece", "start", "ids_crc32")), False).alias("items")),
+        "doc_id", "piece", "start", "length", "ids_crc32", F.col("place").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
+    dealt = store_for_run(pieces.where(F.col("length") < capacity).groupBy("cell").agg(
+        F.sort_array(F.collect_list(F.struct("length", "place", "doc_id", "piece", "start", "ids_crc32")), False).alias("items")),
         "packing-cells")
+    cells = max(1, dealt.count())
 
     def epoch(seed: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,8 +220,10 @@ def pack_pieces(pieces: DataFrame, capacity: int, cell: int = CELL, islands: int
         for batch in batches:
             for row in batch.to_pylist():
                 ends: dict[int, int] = {}
+                places: dict[int, int] = {}
                 for item, number in zip(row["items"], row["bins"]):
-                    item["sequence_id"] = (row["cell"] << 32) + number
+                    # Items come longest first.
+                    item["sequence_id"] = places.setdefault(number, item.pop("place"))
                     item["offset"] = ends.get(number, 0)
                     ends[number] = item["offset"] + item["length"]
                 yield pa.RecordBatch.from_pylist(row["items"], schema=_OUT)
@@ -197,14 +236,16 @@ _OUT = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.in
                   ("ids_crc32", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
 
 
-def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 1024, tokenizer: str | None = None, end_id: int = 2, order: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` token ids.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (its document's ids before it), ``length``,
-    ``ids_crc32``, ``sequence_id`` and ``offset`` (its place there, without gaps). A null or empty text is a
-    piece of the end id alone; an empty table gives no rows; columns other than ``doc_id`` and ``text`` are ignored.
+    ``ids_crc32``, ``sequence_id`` and ``offset`` (its place there, without gaps). With the name of a column that
+    gives the training order in ``order``, sequences by ascending id follow it. A null or empty text is a
+    piece of the end id alone; an empty table gives no rows; other columns are ignored.
     """
-    return pack_pieces(store_for_run(cut_documents(docs, capacity, tokenizer, end_id), "packing-pieces"), capacity)
+    pieces = cut_documents(docs, capacity, tokenizer, end_id, order)
+    return pack_pieces(deal_at_random(pieces, capacity) if order is None else deal_in_order(pieces, capacity), capacity)
 
 
 def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

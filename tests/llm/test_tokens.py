@@ -10,6 +10,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from fleetwise.llm import packing
+from fleetwise.llm.mixing import in_training_order
 from fleetwise.llm.packing import best_fit, crossover, evolve, pack_documents
 from fleetwise.llm.token_files import TokenFile, encode_file, read_token_files, write_token_files
 from fleetwise.llm.tokens import TextEncoder, tokenizer_path
@@ -91,9 +93,35 @@ def test_packing_keeps_every_id_once_and_leaves_no_gap(documents, library):
     assert len(sequences) <= -(-sum(r["length"] for r in packed) // 64) + 1
 
 
+def test_sequences_follow_the_training_order(spark, monkeypatch):
+    monkeypatch.setattr(packing.deal_in_order, "__defaults__", (100,))
+    rng = random.Random(8)
+    # Made-up documents: two large sources at weights that differ from their sizes, some longer than a sequence.
+    rows = [(i, "a" if i % 5 else "b", "word " * rng.choice([5, 20, 40, 150])) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    ordered = in_training_order(docs, {"a": 1, "b": 1}, block_chars=2000)
+    places = {r.doc_id: r.training_place for r in ordered.collect()}
+    assert len(set(places.values())) == len(rows)
+    # Rows arrive in another order than the training order.
+    packed = pack_documents(ordered.repartition(7, "doc_id"), capacity=64, order="training_place").collect()
+    rank = {doc_id: i for i, doc_id in enumerate(sorted(places, key=places.get))}
+    sequences = {}
+    for r in packed:
+        sequences.setdefault(r.sequence_id, []).append((r.length, rank[r.doc_id]))
+    leading = [max(sequences[k]) for k in sorted(sequences)]
+    assert any(n == 64 for n, _ in leading) and any(n < 64 for n, _ in leading)
+    assert [p for _, p in leading] == sorted(p for _, p in leading)
+    assert max(max(p) - min(p) for p in ([x for _, x in s] for s in sequences.values())) < 300
+    source = {i: s for i, s, _ in rows}
+    early = sorted(packed, key=lambda r: r.sequence_id)[:600]
+    share = sum(r.length for r in early if source[r.doc_id] == "b") / sum(r.length for r in early)
+    assert 0.4 < share < 0.6
+
+
 def test_empty_table_packs_and_writes_nothing(spark, tmp_path):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert pack_documents(empty).count() == 0
+    assert pack_documents(empty.selectExpr("*", "0 AS place"), order="place").count() == 0
     write_token_files(empty, str(tmp_path / "none"))
     assert read_token_files(spark, str(tmp_path / "none")).count() == 0
 
