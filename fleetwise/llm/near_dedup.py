@@ -6,14 +6,14 @@ as common shingles. Documents that agree in a whole band of registers become can
 estimate from both sketches drops clear misses; the others are compared on their full sets.
 
 In each band bucket all members are compared with the one that shares most buckets overall, which is usually the original that
-the others were edited from. What then is still apart in a bucket is compared by sketch once more, and each such
-member's likeliest partners are confirmed too. Work grows with the number of rows in the buckets, never with the number of pairs.
+the others were edited from. What then is still apart in a bucket is searched in full: every pair of members from different
+components whose sketches do not rule it out is compared on the full sets, inside the bucket's task, so no row is made per pair.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -134,54 +134,82 @@ def _sets(width: int):
     return run
 
 
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    both = np.sort(np.concatenate([a, b]))
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= percent * (len(both) - common)
+
+
 def _confirmed(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
-                both = np.sort(np.concatenate([a, b]))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
+            keep = [_alike(np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64), percent)
+                    for a, b in zip(batch.column(2), batch.column(3))]
             yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
     return run
 
 
-def _partners(threshold: float):
-    """For sorted bucket members: the likeliest partner of each one in every other component of its bucket."""
-    def pairs(nodes: np.ndarray, components: np.ndarray, levels: np.ndarray) -> Iterator[tuple[int, int]]:
-        names, counts = np.unique(components, return_counts=True)
-        largest = names[counts.argmax()]
-        for i in np.flatnonzero(components != largest):
-            other = np.flatnonzero(components != components[i])
-            alike = (levels[other] == levels[i]).mean(1)
-            best = other[alike.argmax()]
-            if alike.max() >= threshold - SLACK / 2:
-                yield int(nodes[i]), int(nodes[best])
-
+def _by_group(work: Callable[[pa.Table], pa.Table]):
+    """Apply ``work`` to the rows of each value of ``group``, by which they are sorted."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            table = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
-            keys = np.asarray(table.column("bucket"))
-            last = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            yield _paired(table.slice(0, last), pairs)
-            rest = table.slice(last).combine_chunks().to_batches()
-            held = rest[0] if rest else None
-        if held is not None:
-            yield _paired(pa.Table.from_batches([held]), pairs)
+            keys = np.asarray(batch.column("group"))
+            edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
+            for start, end in zip(edges[:-1], edges[1:]):
+                if held and start < end and held[0].column("group")[0].as_py() != keys[start]:
+                    yield from work(pa.Table.from_batches(held).combine_chunks()).to_batches()
+                    held = []
+                if start < end:
+                    held.append(batch.slice(start, end - start))
+        if held:
+            yield from work(pa.Table.from_batches(held).combine_chunks()).to_batches()
     return run
 
 
-def _paired(table: pa.Table, pairs) -> pa.RecordBatch:
-    found: list[tuple[int, int]] = []
-    if len(table):
-        keys, nodes, components = (np.asarray(table.column(c)) for c in ("bucket", "node", "component"))
-        levels = _registers(table.column("sketch"))
-        edges = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
-        for a, b in zip(edges[:-1], edges[1:]):
-            found += pairs(nodes[a:b], components[a:b], levels[a:b])
-    return pa.record_batch([pa.array([p[i] for p in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+def _open_pairs(table: pa.Table, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each seeking row of a group: the other rows that may be its near-duplicates, likeliest first.
+
+    Left out are pairs of one component, pairs that the set sizes or the sketches rule out, and pairs that meet in an earlier band too.
+    """
+    nodes, components, sizes, seeks, apart = (np.asarray(table.column(c)) for c in ("node", "component", "n_shingles", "seeks", "apart"))
+    levels, band = _registers(table.column("sketch")), table.column("band")[0].as_py()
+    home = np.flatnonzero(~seeks)
+    for i in np.flatnonzero(seeks):
+        # Two members that both seek meet twice; the larger one asks.
+        other = home[(components[home] != components[i]) & (~apart[home] | (nodes[home] < nodes[i]))
+                     & (100 * np.minimum(sizes[home], sizes[i]) >= percent * np.maximum(sizes[home], sizes[i]))]
+        same = levels[other] == levels[i]
+        share = same.mean(1)
+        near = np.flatnonzero(share >= percent / 100 - SLACK)
+        near = near[same[near].reshape(-1, BANDS, ROWS).all(2).argmax(1) == band]
+        if len(near):
+            yield i, other[near[np.argsort(-share[near], kind="stable")]]
+
+
+def _with_open_pairs(percent: int):
+    """The rows that are in any open pair of their group."""
+    def work(table: pa.Table) -> pa.Table:
+        wanted = np.zeros(len(table), bool)
+        for i, others in _open_pairs(table, percent):
+            wanted[i] = wanted[others] = True
+        return table.filter(pa.array(wanted))
+    return _by_group(work)
+
+
+def _links_between(percent: int):
+    """Links that join the components of a group; pairs that earlier links have joined are skipped."""
+    def work(table: pa.Table) -> pa.Table:
+        nodes, joined = np.asarray(table.column("node")), np.asarray(table.column("component")).copy()
+        sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
+        found = []
+        for i, others in _open_pairs(table, percent):
+            for k in others:
+                if joined[i] != joined[k] and _alike(sets[i], sets[k], percent):
+                    found.append((nodes[i], nodes[k]))
+                    joined[joined == joined[k]] = joined[i]
+        return pa.table({name: pa.array([pair[side] for pair in found], pa.int64()) for side, name in enumerate("ab")})
+    return _by_group(work)
 
 
 def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -199,7 +227,7 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     nodes = store_for_run(described.where("node IS NOT NULL").groupBy("node").agg(
         F.min_by(F.struct("n_shingles", "sketch", "text_key", "doc_id"), F.struct("text_key", "doc_id")).alias("x")).select("node", "x.*"), "near-duplicate-nodes")
     numbered = nodes.select("node", "sketch", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("band"))
-    banded = numbered.select("node", F.xxhash64("band", F.substring("sketch", F.col("band") * 2 * ROWS + 1, F.lit(2 * ROWS))).alias("bucket"))
+    banded = numbered.select("node", "band", F.xxhash64("band", F.substring("sketch", F.col("band") * 2 * ROWS + 1, F.lit(2 * ROWS))).alias("bucket"))
     shared = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     members = store_for_run(banded.join(shared, "bucket"), "near-duplicate-buckets")
     shares = members.groupBy("node").agg(F.sum("members").alias("shares"))
@@ -207,16 +235,18 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
         "bucket", F.col("most.node").alias("b"))
     pairs = members.join(centre, "bucket").where("node <> b").select(F.least("node", "b").alias("a"), F.greatest("node", "b").alias("b")).distinct()
 
+    def full_sets(wanted: DataFrame) -> DataFrame:
+        # One document of each node is enough, however many copies it has.
+        wanted = wanted.distinct().join(nodes.select("node", "text_key", F.col("doc_id").alias("of_doc")), "node")
+        texts = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("of_text"))
+        found = texts.join(wanted, (F.col("of_text") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("of_doc")))
+        return store_for_run(found.select("node", "text").mapInArrow(_sets(width), "node long, shingles binary").dropDuplicates(["node"]), "near-duplicate-sets")
+
     def confirm(pairs: DataFrame) -> DataFrame:
         sides = [nodes.select(F.col("node").alias(s), F.col("sketch").alias(f"sketch_{s}"), F.col("n_shingles").alias(f"n_{s}")) for s in "ab"]
         likely = store_for_run(pairs.join(sides[0], "a").join(sides[1], "b").select(
             "a", "b", "sketch_a", "sketch_b", "n_a", "n_b").mapInArrow(_likely(threshold), "a long, b long"), "near-duplicate-pairs")
-        # One document of each node is enough, however many copies it has.
-        wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct().join(nodes.select(
-            "node", "text_key", F.col("doc_id").alias("of_doc")), "node")
-        texts = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("of_text"))
-        found = texts.join(wanted, (F.col("of_text") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("of_doc")))
-        full = store_for_run(found.select("node", "text").mapInArrow(_sets(width), "node long, shingles binary").dropDuplicates(["node"]), "near-duplicate-sets")
+        full = full_sets(likely.select(F.col("a").alias("node")).union(likely.select("b")))
         sets = [full.select(F.col("node").alias(s), F.col("shingles").alias(f"set_{s}")) for s in "ab"]
         return likely.join(sets[0], "a").join(sets[1], "b").select("a", "b", "set_a", "set_b").mapInArrow(_confirmed(percent), "a long, b long")
 
@@ -224,13 +254,18 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     groups = connected_components(links)
     # A crowded bucket is dealt into parts, differently in each band, so that no task holds all of it.
     part = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("members") / CROWD))
-    grouped = members.withColumn("bucket", F.xxhash64("bucket", part)).join(groups, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component"))
-    apart = grouped.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi").select("bucket")
-    rows = grouped.join(apart, "bucket").join(nodes.select("node", "sketch"), "node")
-    more = (rows.repartition("bucket").sortWithinPartitions("bucket").select("bucket", "node", "component", "sketch")
-            .mapInArrow(_partners(threshold), "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = connected_components(links.unionByName(confirm(more.join(pairs, ["a", "b"], "left_anti"))))
+    grouped = members.withColumn("group", F.xxhash64("bucket", part)).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # Members outside a group's largest component seek partners among all members.
+    largest = grouped.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(
+        F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("components")).where("components > 1")
+    rows = grouped.join(largest, "group").withColumn("apart", F.col("component") != F.col("most.component")).withColumn(
+        "seeks", F.explode(F.when(F.col("apart"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+    kinds = "group long, node long, component long, band int, seeks boolean, apart boolean, n_shingles long, sketch binary"
+    rows = rows.join(nodes.select("node", "n_shingles", "sketch"), "node").select(*(kind.split()[0] for kind in kinds.split(", ")))
+    open_rows = store_for_run(rows.repartition("group").sortWithinPartitions("group").mapInArrow(_with_open_pairs(percent), kinds), "near-duplicate-apart")
+    more = (open_rows.join(full_sets(open_rows.select("node")), "node").repartition("group").sortWithinPartitions("group")
+            .mapInArrow(_links_between(percent), "a long, b long"))
+    groups = connected_components(links.unionByName(more))
     named = described.select("doc_id", "text_key", "n_shingles", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.where("node IS NOT NULL").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(smallest, "component", "left").select(

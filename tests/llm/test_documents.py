@@ -81,6 +81,17 @@ def test_near_duplicates(docs, rows, empty):
     assert link_near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_among_many_near_misses(spark):
+    # Made-up texts of one family: any two share 78 % of their shingles, and those of a couple 81 %.
+    def text(couple, side):
+        words = [f"all{i}" for i in range(700)] + [f"couple{couple}-{i}" for i in range(16)]
+        return " ".join(words + [f"own{couple}-{side}-{i}" for i in range(83)])
+
+    docs = spark.createDataFrame([(2 * c + side, text(c, side)) for c in range(100) for side in (0, 1)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in link_near_duplicates(docs, width=1).collect()}
+    assert got == {i: i - i % 2 for i in range(200)}
+
+
 @pytest.mark.parametrize("crowd", [3_000, 1])
 def test_repeated_text(docs, rows, crowd):
     length, content = 120, {r[0]: (r[1] or "").encode() for r in rows}
