@@ -252,14 +252,20 @@ def link_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     links = store_for_run(confirm(pairs), "near-duplicate-links")
     groups = connected_components(links)
-    # A crowded bucket is dealt into parts, differently in each band, so that no task holds all of it.
-    part = F.pmod(F.xxhash64("node", "bucket"), F.ceil(F.col("members") / CROWD))
-    grouped = members.withColumn("group", F.xxhash64("bucket", part)).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    # Members outside a group's largest component seek partners among all members.
-    largest = grouped.groupBy("group", "component").agg(F.count("*").alias("n")).groupBy("group").agg(
+    # Members outside a bucket's largest component seek partners among all members.
+    grouped = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    largest = grouped.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
         F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("components")).where("components > 1")
-    rows = grouped.join(largest, "group").withColumn("apart", F.col("component") != F.col("most.component")).withColumn(
-        "seeks", F.explode(F.when(F.col("apart"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+    marked = grouped.join(largest, "bucket").withColumn("apart", F.col("component") != F.col("most.component"))
+    # Members and seekers of a crowded bucket are dealt into parts, and each part of one meets each part of the other,
+    # so that no task holds the whole bucket and no pair is left out.
+    parts, seeking = F.ceil(F.col("members") / CROWD), F.ceil((F.col("members") - F.col("most.n")) / CROWD)
+    own, asks = F.pmod(F.xxhash64("node", "bucket"), parts), F.pmod(F.xxhash64("bucket", "node"), seeking)
+    sides = [marked.withColumn("seeks", F.lit(False)).withColumn("meets", F.explode(F.sequence(F.lit(0).cast("long"), seeking - 1))).withColumn(
+                 "group", F.xxhash64("bucket", own, "meets")),
+             marked.where("apart").withColumn("seeks", F.lit(True)).withColumn("meets", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1))).withColumn(
+                 "group", F.xxhash64("bucket", "meets", asks))]
+    rows = sides[0].unionByName(sides[1])
     kinds = "group long, node long, component long, band int, seeks boolean, apart boolean, n_shingles long, sketch binary"
     rows = rows.join(nodes.select("node", "n_shingles", "sketch"), "node").select(*(kind.split()[0] for kind in kinds.split(", ")))
     open_rows = store_for_run(rows.repartition("group").sortWithinPartitions("group").mapInArrow(_with_open_pairs(percent), kinds), "near-duplicate-apart")

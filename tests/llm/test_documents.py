@@ -10,7 +10,7 @@ from collections import Counter
 
 import pytest
 
-from fleetwise.llm import lm_scoring
+from fleetwise.llm import lm_scoring, near_dedup
 from fleetwise.llm.fingerprints import fingerprint_documents
 from fleetwise.llm.lm_scoring import score_documents
 from fleetwise.llm.mixing import mix_sources, schedule, whole_parts
@@ -81,7 +81,9 @@ def test_near_duplicates(docs, rows, empty):
     assert link_near_duplicates(empty).count() == 0
 
 
-def test_near_duplicates_among_many_near_misses(spark):
+@pytest.mark.parametrize("crowd", [1_000, 20])
+def test_near_duplicates_among_many_near_misses(spark, monkeypatch, crowd):
+    monkeypatch.setattr(near_dedup, "CROWD", crowd)
     # Made-up texts of one family: any two share 78 % of their shingles, and those of a couple 81 %.
     def text(couple, side):
         words = [f"all{i}" for i in range(700)] + [f"couple{couple}-{i}" for i in range(16)]
