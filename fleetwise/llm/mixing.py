@@ -2,9 +2,9 @@
 
 Each source is cut into blocks of equal text size. A source with weight ``w`` must have its block
 ``k`` in a slot from ``k / w`` on and before ``(k + 1) / w``; slots are given out earliest deadline
-first. No source is then ever a whole block ahead of or behind its weight. Weights are whole parts
-of a cycle, after which the schedule repeats, so one small cycle is scheduled and every block's
-slot follows from its number alone.
+first. No source is then ever a whole block ahead of or behind its weight, however long the corpus,
+until the first one runs out. Weights are used as given, without rounding. One task writes the
+schedule; it knows only the number of blocks of each source.
 """
 
 from __future__ import annotations
@@ -12,44 +12,57 @@ from __future__ import annotations
 import heapq
 import math
 import os
+from collections.abc import Iterator
+from fractions import Fraction
+from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-CYCLE = 1024
 BLOCK_CHARS = 50_000
 ROWS_PER_BUCKET = 5_000
 
 
-def whole_parts(weights: dict[str | None, float], cycle: int) -> dict[str | None, int]:
-    """Weights as whole parts of a cycle, by largest remainder; each source gets one part at least."""
-    total = sum(weights.values())
-    spare = cycle - len(weights)
-    exact = {s: w / total * spare for s, w in weights.items()}
-    parts = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))[:cycle - sum(parts.values())]:
-        parts[s] += 1
-    return parts
-
-
-def schedule(parts: dict[str | None, int]) -> dict[str | None, list[int]]:
-    """The slots of each source's blocks in one cycle, earliest deadline first among the blocks released."""
-    cycle = sum(parts.values())
-    slots: dict[str | None, list[int]] = {s: [] for s in parts}
-    released: list[tuple[int, int]] = []
-    names = list(parts)
-    waiting = [(0, i) for i in range(len(names))]
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
+def schedule(weights: dict[str | None, float], blocks: dict[str | None, int]) -> Iterator[tuple[str | None, int]]:
+    """The source and number of the block in each slot, earliest deadline first among the blocks released.
+
+    Sources of weight 0 follow after all others.
+    """
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    scale = math.lcm(*(w.denominator for w in exact.values()))
+    parts = {s: int(w * scale) for s, w in exact.items()}
+    total, names = sum(parts.values()), [s for s in parts if parts[s] and blocks.get(s)]
+    done = [0] * len(names)
+    waiting, released = [(0, i) for i in range(len(names))], []
+    now = 0
+    while waiting or released:
+        if not released:
+            # Sources that ran out leave gaps, which are passed over.
+            now = max(now, waiting[0][0])
+        while waiting and waiting[0][0] <= now:
             _, i = heapq.heappop(waiting)
-            w = parts[names[i]]
-            heapq.heappush(released, (-(-(len(slots[names[i]]) + 1) * cycle // w), i))
+            heapq.heappush(released, (-(-(done[i] + 1) * total // parts[names[i]]), i))
         _, i = heapq.heappop(released)
-        own = slots[names[i]]
-        own.append(slot)
-        if len(own) < parts[names[i]]:
-            heapq.heappush(waiting, (len(own) * cycle // parts[names[i]], i))
-    return slots
+        yield names[i], done[i]
+        done[i] += 1
+        now += 1
+        if done[i] < blocks[names[i]]:
+            heapq.heappush(waiting, (done[i] * total // parts[names[i]], i))
+    for s in parts:
+        if not parts[s]:
+            yield from ((s, k) for k in range(blocks.get(s, 0)))
+
+
+def _scheduled(weights: dict[str | None, float], blocks: dict[str | None, int]):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _ in batches:
+            slots, first = schedule(weights, blocks), 0
+            while rows := list(islice(slots, 50_000)):
+                yield pa.record_batch([pa.array([s for s, _ in rows], pa.string()), pa.array([k for _, k in rows], pa.int64()),
+                                       pa.array(range(first, first + len(rows)), pa.int64())], ["slot_source", "slot_block", "slot"])
+                first += len(rows)
+    return run
 
 
 def tempered_weights(docs: DataFrame, temperature: float = 2.0) -> dict[str | None, float]:
@@ -58,7 +71,7 @@ def tempered_weights(docs: DataFrame, temperature: float = 2.0) -> dict[str | No
     return {row["source"]: row["n"] ** (1 / temperature) for row in sizes}
 
 
-def mix_sources(docs: DataFrame, weights: dict[str | None, float], block_chars: int = BLOCK_CHARS, cycle: int = CYCLE) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str | None, float], block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Add the training order to documents: columns ``mix_slot`` and, within a slot, ``mix_place``.
 
     ``weights`` has a target weight for each source (null is a source of its own) and stays small: a mixture
@@ -70,28 +83,31 @@ def mix_sources(docs: DataFrame, weights: dict[str | None, float], block_chars:
     if not weights:
         return docs.withColumns({"mix_slot": F.lit(0).cast("long"), "mix_place": F.lit(0).cast("long")})
     spark = docs.sparkSession
-    slots = schedule(whole_parts(weights, max(cycle, 4 * len(weights))))
-    table = spark.createDataFrame([(s, x) for s, x in slots.items()], "mix_source string, mix_slots array<int>")
     size = (F.coalesce(F.length("text"), F.lit(0)) + 1).cast("long")
     keyed = docs.withColumns({"mix_size": size, "mix_key": F.xxhash64("doc_id", "text")})
     # Sums in two steps, over buckets of the shuffled order and then inside them, so that a large source is never in one task.
-    buckets = max(1, math.ceil(docs.count() / ROWS_PER_BUCKET))
+    totals = keyed.groupBy("source").agg(F.count("*").alias("n"), F.sum("mix_size").alias("size")).collect()
+    if any(row["source"] not in weights for row in totals):
+        raise ValueError("a source has no weight")
+    buckets = max(1, math.ceil(sum(row["n"] for row in totals) / ROWS_PER_BUCKET))
     bucket = F.pmod(F.shiftright("mix_key", 20), F.lit(buckets))
     before = Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
     sums = (keyed.groupBy(F.col("source").alias("mix_source"), bucket.alias("mix_bucket")).agg(F.sum("mix_size").alias("n"))
-            .select("mix_source", "mix_bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("mix_before")))
-    sums = sums.join(F.broadcast(table), sums["mix_source"].eqNullSafe(table["mix_source"])).select(
-        sums["mix_source"], "mix_bucket", "mix_before", "mix_slots")
+            .select("mix_source", "mix_bucket", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("mix_before")))
+    # Each bucket gets the slots of the blocks that its rows start in.
+    slots = spark.range(0, 1, 1, 1).mapInArrow(_scheduled(weights, {row["source"]: -(-row["size"] // block_chars) for row in totals}),
+                                               "slot_source string, slot_block long, slot long")
+    first, last = F.floor(F.col("mix_before") / block_chars), F.floor((F.col("mix_before") + F.col("n") - 1) / block_chars)
+    sums = (sums.withColumn("mix_block", F.explode(F.sequence(first, last)))
+            .join(slots, F.col("mix_source").eqNullSafe(F.col("slot_source")) & (F.col("mix_block") == F.col("slot_block")))
+            .groupBy("mix_source", "mix_bucket", "mix_before").agg(F.sort_array(F.collect_list("slot")).alias("mix_slots")))
     inside = (Window.partitionBy("source", "mix_bucket").orderBy("mix_key", "doc_id")
               .rowsBetween(Window.unboundedPreceding, -1))
     placed = keyed.withColumn("mix_bucket", bucket).withColumn("mix_inside", F.coalesce(F.sum("mix_size").over(inside), F.lit(0)))
     joined = placed.join(sums.withColumnRenamed("mix_bucket", "mix_bucket_2"),
                          F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("mix_bucket") == F.col("mix_bucket_2")), "left")
     start = F.col("mix_before") + F.col("mix_inside")
-    block, parts = F.floor(start / block_chars), F.size("mix_slots")
-    total = sum(map(len, slots.values()))
-    slot = F.floor(block / parts) * total + F.get("mix_slots", F.pmod(block, parts).cast("int"))
-    slot = F.when(F.col("mix_slots").isNull(), F.raise_error(F.lit("a source has no weight"))).otherwise(slot)
+    slot = F.get("mix_slots", (F.floor(start / block_chars) - first).cast("int"))
     return joined.select(*docs.columns, slot.cast("long").alias("mix_slot"), start.cast("long").alias("mix_place"))
 
 

@@ -13,7 +13,7 @@ import pytest
 from fleetwise.llm import lm_scoring, near_dedup
 from fleetwise.llm.fingerprints import fingerprint_documents
 from fleetwise.llm.lm_scoring import score_documents
-from fleetwise.llm.mixing import mix_sources, schedule, whole_parts
+from fleetwise.llm.mixing import mix_sources, schedule
 from fleetwise.llm.near_dedup import keep_one_of_each, link_near_duplicates
 from fleetwise.llm.personal_data import find_personal_data, mask_personal_data
 from fleetwise.llm.quality_rules import apply_quality_rules, keep_good_documents
@@ -129,16 +129,31 @@ def test_personal_data(spark, empty):
 
 
 def test_schedule_stays_within_one_block():
-    parts = whole_parts({"a": 5, "b": 3, None: 1.5, "c": 0.01}, 100)
-    slots, cycle = schedule(parts), sum(parts.values())
-    assert sorted(x for own in slots.values() for x in own) == list(range(cycle))
-    for source, own in slots.items():
-        for t in range(cycle + 1):
-            assert abs(sum(x < t for x in own) - t * parts[source] / cycle) < 1
+    weights = {"a": 5, "b": 3, None: 1.5, "c": 0.01}
+    total, n = sum(weights.values()), 5000
+    order = list(schedule(weights, {s: math.ceil(n * w / total) + 1 for s, w in weights.items()}))
+    assert len(set(order)) == len(order)
+    counts = Counter()
+    for t, (source, block) in enumerate(order[:n], 1):
+        assert block == counts[source]
+        counts[source] += 1
+        assert all(abs(counts[s] - t * w / total) < 1 for s, w in weights.items())
+    assert list(schedule({"a": 1, "b": 0}, {"a": 2, "b": 1})) == [("a", 0), ("a", 1), ("b", 0)]
+
+
+def test_long_mixture_keeps_the_given_weights(spark):
+    weights = {f"s{i}": 1 / 3 if i == 0 else 2 / 57 for i in range(20)}
+    # Every made-up text fills one block.
+    rows = [(i, s, "x") for i, s in enumerate(s for s, w in weights.items() for _ in range(math.ceil(6000 * w) + 1))]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, source string, text string"), weights, block_chars=2)
+    counts = Counter()
+    for t, row in enumerate(mixed.orderBy("mix_slot").collect()[:6000], 1):
+        counts[row.source] += 1
+        assert all(abs(counts[s] - t * w) < 1 for s, w in weights.items())
 
 
 def test_mixing_places_every_row(docs, rows, empty):
-    mixed = mix_sources(docs, {"s0": 1, "s1": 2, "s2": 1, None: 1}, block_chars=300, cycle=20)
+    mixed = mix_sources(docs, {"s0": 1, "s1": 2, "s2": 1, None: 1}, block_chars=300)
     assert sorted(r.doc_id for r in mixed.collect()) == sorted(r[0] for r in rows)
     assert mixed.where("mix_slot IS NULL").count() == 0
     assert mix_sources(empty, {}).count() == 0
