@@ -149,6 +149,19 @@ def test_evolution_saves_sequences_against_best_fit_decreasing():
     assert 600 <= evolved < plain
 
 
+def test_default_search_goes_beyond_two_generations():
+    rng, short, usual = random.Random(4), 0, 0
+    for seed in range(150):
+        # Ten sequences' worth of pieces that fit together exactly.
+        lengths = []
+        for _ in range(10):
+            a, b = sorted(rng.sample(range(1, 100), 2))
+            lengths += [a, b - a, 100 - b]
+        short += len(evolve(lengths, 100, seed, generations=2))
+        usual += len(evolve(lengths, 100, seed))
+    assert usual < short
+
+
 def test_default_vocabulary_comes_from_the_environment():
     assert tokenizer_path().startswith(os.environ["TOKENIZER_DIR"])
     assert tokenizer_path("/some/file.json") == "/some/file.json"
