@@ -78,11 +78,13 @@ class ByteHasher:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
 
-def hashed_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash for each word of the texts, and the word offset where each text begins."""
-    data, offsets = text_bytes(texts)
-    if lower:
-        data = _LOWER[data]
+def lower_bytes(data: np.ndarray) -> np.ndarray:
+    """The bytes with A to Z in lower case."""
+    return _LOWER[data]
+
+
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of the texts begins and ends."""
     solid = np.zeros(len(data) + 2, np.int8)
     solid[1:-1] = ~_SPACE[data]
     steps = np.diff(solid)
@@ -93,7 +95,15 @@ def hashed_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.n
     joints = joints[(solid[joints] == 1) & (solid[joints + 1] == 1)]
     begins[joints] = True
     ends[joints - 1] = True
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def hashed_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word of the texts, and the word offset where each text begins."""
+    data, offsets = text_bytes(texts)
+    if lower:
+        data = lower_bytes(data)
+    starts, stops = word_bounds(data, offsets)
     return ByteHasher(data)(starts, stops), np.searchsorted(starts, offsets)
 
 
