@@ -6,6 +6,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable
+from functools import lru_cache
 
 from tokenizers import Tokenizer, pre_tokenizers
 
@@ -14,6 +15,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Pieces that may be cut between letters and other characters, and the runs they are cut into.
 _LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
 _UNCUT = re.compile(r"['Ā-\U0010ffff]|\s\s")
+# A single space between visible characters: nothing is ever joined across it.
+SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _RUNS = re.compile(f" ?[{_LETTERS}]+|[^{_LETTERS}]+(?<! )|.+", re.DOTALL)
 
 
@@ -23,16 +26,19 @@ def tokenizer_path(path: str | None = None) -> str:
 
 
 class _Remembered(dict):
-    """Results of ``make`` by text; it forgets all of them when there are more than ``limit``."""
+    """Results of ``make`` by text. When half of ``limit`` are new, those not asked for since the last time are forgotten."""
 
     def __init__(self, make: Callable[[str], bytes], limit: int):
         super().__init__()
-        self._make, self._limit = make, limit
+        self._make, self._half, self._older = make, limit // 2, {}
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= self._limit:
+        made = self._older.get(text)
+        if made is None:
+            made = self._make(text)
+        if len(self) >= self._half:
+            self._older = dict(self)
             self.clear()
-        made = self._make(text)
         self[text] = made
         return made
 
@@ -41,7 +47,7 @@ class _Joined(Exception):
     """A word that begins with white space or is empty: the library may join it with the space before."""
 
 
-def _symbols() -> dict[int, str]:
+def byte_symbols() -> dict[int, str]:
     """The visible character that stands for each byte in a byte-level vocabulary."""
     symbols = sorted(pre_tokenizers.ByteLevel.alphabet())
     own = {ord(c): c for c in symbols if ord(c) < 256}
@@ -53,15 +59,15 @@ class TextEncoder:
 
     The vocabulary never merges across a space that follows a visible character, nor between a
     letter and another character (contractions aside), so a text's ids are those of its parts in
-    a row. Texts and words where such a cut could change the ids are encoded whole. Memory stays
-    bounded: at most ``remembered`` words and as many letter runs are kept.
+    a row. Where white space meets white space, and inside words where a cut could change the ids,
+    the text stays whole. Memory stays bounded: at most ``remembered`` words and as many letter runs are kept.
     """
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._model, self._symbols = self._tokenizer.model, _symbols()
+        self._model, self._symbols = self._tokenizer.model, byte_symbols()
         self._runs = _Remembered(self._run, remembered)
         self._words = _Remembered(self._later_word, remembered)
 
@@ -74,7 +80,8 @@ class TextEncoder:
         symbols = run.encode().decode("latin-1").translate(self._symbols)
         return array("I", [token.id for token in self._model.tokenize(symbols)]).tobytes()
 
-    def _word(self, word: str) -> bytes:
+    def part(self, word: str) -> bytes:
+        """The ids of a part of a text that begins at the text's start or with a safe space."""
         if _UNCUT.search(word):
             return self._whole(word)
         return b"".join(map(self._runs.__getitem__, _RUNS.findall(word)))
@@ -82,12 +89,23 @@ class TextEncoder:
     def _later_word(self, word: str) -> bytes:
         if not word or word[0].isspace():
             raise _Joined
-        return self._word(" " + word)
+        return self.part(" " + word)
+
+    def vocabulary(self) -> dict[int, str]:
+        """The name of each id, in the visible characters that stand for its bytes."""
+        return {token: name for name, token in self._tokenizer.get_vocab().items()}
 
     def __call__(self, text: str) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers."""
         first, *later = text.split(" ")
         try:
-            return self._word(first) + b"".join(map(self._words.__getitem__, later))
+            return self.part(first) + b"".join(map(self._words.__getitem__, later))
         except _Joined:
-            return self._whole(text)
+            first, *later = SAFE_SPACE.split(text)
+            return self.part(first) + b"".join([self.part(" " + part) for part in later])
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> TextEncoder:
+    """The encoder of this process, so that tasks that follow each other remember the same words."""
+    return TextEncoder(path)
