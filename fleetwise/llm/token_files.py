@@ -34,13 +34,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetwise.llm.tokens import TextEncoder, tokenizer_path
+from fleetwise.llm.tokens import shared_encoder, tokenizer_path
 from fleetwise.session import delete_at_exit, new_table_path
 
 MAGIC = b"TOKBLK01"
 BLOCK, LANES = 256, 8
 ROWS = BLOCK // LANES
-FILE_VALUES = 8_000_000
+FILE_VALUES = 4_000_000
 _NULL_ID = -(2**63)
 _STEP = 4096
 
@@ -152,7 +152,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str | None = None,
     end = np.array([end_id], "<u4").tobytes()
 
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(vocabulary)
+        encode = shared_encoder(vocabulary)
         ids, lengths, parts, n = [], [], [], 0
 
         def one_file() -> pa.RecordBatch:
@@ -210,7 +210,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     name = F.element_at(F.split("path", "/"), -1).alias("file")
     # Spark numbers the files by task and by their order in it.
-    order = [F.regexp_extract("file", part, 1).cast("int") for part in (r"^part-(\d+)", r"-c(\d+)")]
+    order = [F.regexp_extract("file", part, 1).cast("int") for part in (r"^part-(\d+)", r"-c(\d+)[^-]*$")]
     before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (files.select(name, F.substring("content", 1, 24).alias("head"))
                .mapInArrow(totals, "file string, n long")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import shutil
 import zlib
 
 import numpy as np
@@ -67,6 +68,12 @@ def test_token_files_hold_every_document_in_order(spark, documents, library, tmp
         start += len(ids)
     got = sorted(map(tuple, read_token_files(spark, str(tmp_path / "files")).collect()), key=lambda r: r[1])
     assert got == expected
+    # A job's id, which Spark puts into the file names, may look like the number of a file.
+    (tmp_path / "again").mkdir()
+    for file in (tmp_path / "files").glob("part-*"):
+        task, number = file.name.split("-")[1], file.name.split("-")[-1]
+        shutil.copy(file, tmp_path / "again" / f"part-{task}-0f0e1d2a-c123-4abc-c456-0123456789ab-{number}")
+    assert sorted(map(tuple, read_token_files(spark, str(tmp_path / "again")).collect()), key=lambda r: r[1]) == expected
 
 
 def test_packing_keeps_every_id_once_and_leaves_no_gap(documents, library):
