@@ -28,8 +28,8 @@ from fleetwise.llm.tokens import SAFE_SPACE, byte_symbols, shared_encoder, token
 from fleetwise.session import store_for_run
 
 PIECE_FILE = "piece_bpe_32k.model"
-BLOCK_BYTES = 16 << 20
-REMEMBERED = 400_000
+BLOCK_BYTES = 4 << 20
+REMEMBERED = 300_000
 
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
