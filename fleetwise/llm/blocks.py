@@ -123,3 +123,15 @@ def shingles(words: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
         word = words[np.minimum(first + k, max(len(words) - 1, 0))]
         value = np.where(here, mix(value * np.uint64(0xD1342543DE82EF95) + word + np.uint64(k + 1)), value)
     return value, out_offsets
+
+
+def pack_numbers(*columns: np.ndarray) -> bytes:
+    """Columns of unsigned numbers, split into byte planes and compressed."""
+    planes = [c.astype(np.uint64).view(np.uint8).reshape(-1, 8).T for c in columns]
+    return pa.compress(np.concatenate(planes).tobytes(), "zstd", asbytes=True)
+
+
+def unpack_numbers(n: int, packed: bytes, columns: int) -> list[np.ndarray]:
+    """The given number of columns of ``n`` numbers each."""
+    planes = np.frombuffer(pa.decompress(packed, 8 * columns * n, "zstd", asbytes=True), np.uint8).reshape(columns, 8, n)
+    return [np.ascontiguousarray(c.T).view(np.uint64).reshape(n) for c in planes]

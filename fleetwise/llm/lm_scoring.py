@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.llm.blocks import BLOCK_BYTES, hashed_words, mix, text_blocks
+from fleetwise.llm.blocks import BLOCK_BYTES, hashed_words, mix, pack_numbers, text_blocks, unpack_numbers
 from fleetwise.session import store_for_run
 
 SLICES = 8
@@ -62,17 +62,6 @@ def _tally(keys: np.ndarray, background: np.ndarray, target: np.ndarray) -> tupl
     return names, np.bincount(place, background, len(names)), np.bincount(place, target, len(names))
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    """Columns of unsigned numbers, split into byte planes and compressed."""
-    planes = [c.astype(np.uint64).view(np.uint8).reshape(-1, 8).T for c in columns]
-    return pa.compress(np.concatenate(planes).tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(n: int, packed: bytes, columns: int) -> list[np.ndarray]:
-    planes = np.frombuffer(pa.decompress(packed, 8 * columns * n, "zstd", asbytes=True), np.uint8).reshape(columns, 8, n)
-    return [np.ascontiguousarray(c.T).view(np.uint64).reshape(n) for c in planes]
-
-
 def _counted(ranges: int):
     """Each block's words and pairs with their counts in all its documents and in those of the target, packed by key range."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +78,7 @@ def _counted(ranges: int):
                         keys, *counts = (c[a:b] for c in tally)
                         yield pa.record_batch([
                             *[pa.array([int(x)], pa.int64()) for x in (current, begin, numbers[a], b - a)],
-                            pa.array([_pack(np.diff(keys, prepend=np.uint64(0)), *counts)])], ["block", "begin", "range", "n", "packed"])
+                            pa.array([pack_numbers(np.diff(keys, prepend=np.uint64(0)), *counts)])], ["block", "begin", "range", "n", "packed"])
 
         for batch in batches:
             blocks, numbers = np.asarray(batch.column(3)), np.asarray(batch.column(4))
@@ -115,7 +104,7 @@ def _range_of(keys: np.ndarray, ranges: int) -> np.ndarray:
 
 def _summed(requests: pa.Table) -> pa.Table:
     """Add up one key range over all blocks and answer each request; the first answer also carries the sizes of the range's models."""
-    asked = [_unpack(n, packed, 3) for n, packed in zip(requests["n"].to_pylist(), requests["packed"].to_pylist())]
+    asked = [unpack_numbers(n, packed, 3) for n, packed in zip(requests["n"].to_pylist(), requests["packed"].to_pylist())]
     keys, place = np.unique(np.concatenate([np.cumsum(gaps, dtype=np.uint64) for gaps, *_ in asked]), return_inverse=True)
     background, target = (np.bincount(place, np.concatenate([a[i] for a in asked]), len(keys)) for i in (1, 2))
     words = keys % np.uint64(2) == 1
@@ -123,7 +112,7 @@ def _summed(requests: pa.Table) -> pa.Table:
     own = np.split(place, np.cumsum([len(gaps) for gaps, *_ in asked])[:-1])
     rest = [0] * (len(asked) - 1)
     return pa.table({**{name: requests[name] for name in ("block", "begin", "range", "n")},
-                     "packed": [_pack(background[at], target[at]) for at in own],
+                     "packed": [pack_numbers(background[at], target[at]) for at in own],
                      **{name: pa.array([size, *rest], pa.int64()) for name, size in zip(("background", "target", "vocabulary"), sizes)}})
 
 
@@ -137,7 +126,7 @@ def _losses(totals: tuple[int, int], vocabulary: int):
         answers = answers.sort_by([("begin", "ascending"), ("range", "ascending")])
         counts: dict[int, list] = {0: []}
         for begin, n, packed in zip(*(answers[c].to_pylist() for c in ("begin", "n", "packed"))):
-            counts.setdefault(begin, []).append(_unpack(n, packed, 2))
+            counts.setdefault(begin, []).append(unpack_numbers(n, packed, 2))
         edges = [*np.searchsorted(np.asarray(docs["row"]), sorted(counts)), len(docs)]
         out = []
         for begin, first, last in zip(sorted(counts), edges[:-1], edges[1:]):

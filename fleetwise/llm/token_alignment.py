@@ -13,23 +13,24 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from fleetwise.llm.tokens import SAFE_SPACE, byte_symbols, shared_encoder, tokenizer_path
+from fleetwise.llm.blocks import pack_numbers, unpack_numbers
+from fleetwise.llm.tokens import SAFE_SPACE, TextEncoder, byte_symbols, tokenizer_path
 from fleetwise.session import store_for_run
 
 PIECE_FILE = "piece_bpe_32k.model"
 BLOCK_BYTES = 4 << 20
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 
 _BYTE_PIECE = re.compile("<0x([0-9A-F]{2})>")
 
@@ -121,7 +122,8 @@ class WordAligner:
     """Aligns words in batches and remembers them until there are more than ``remembered``."""
 
     def __init__(self, a_path: str, b_path: str, remembered: int = REMEMBERED):
-        self._encoder, self._pieces, self._remembered = shared_encoder(a_path), SentencePieceProcessor(model_file=b_path), remembered
+        self._encoder, self._pieces = TextEncoder(a_path, remembered), SentencePieceProcessor(model_file=b_path)
+        self._remembered = remembered
         names, symbols = self._encoder.vocabulary(), set(byte_symbols().values())
         self._a_sizes = np.zeros(max(names) + 1, np.int64)
         for token, name in names.items():
@@ -190,93 +192,99 @@ def _shared_aligner(a_path: str, b_path: str) -> WordAligner:
     return WordAligner(a_path, b_path)
 
 
-_BLOCK = ("block long, doc_ids array<long>, sizes array<int>, words array<int>, groups array<string>, n_a array<int>, n_b array<int>, "
-          "n_groups array<int>, n_links array<int>, links array<int>, pairs array<long>, pair_counts array<long>")
-_BLOCK_NAMES = [column.split()[0] for column in _BLOCK.split(", ")]
-_RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
+_ALIGNED = ("block long, place int, doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, links binary, "
+            "pairs array<long>, pair_counts array<long>")
+_RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups string, n_best long, count_sum long"
 
 
-def _blocks(a_path: str, b_path: str, block_bytes: int):
-    """One row for each block of documents: their words, and the alignment of each different word."""
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Exact sums of consecutive runs of whole numbers."""
+    total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
+    ends = np.cumsum(sizes, dtype=np.int64)
+    return total[ends] - total[ends - sizes]
+
+
+def _aligned(aligner: WordAligner, number: int, ids: list, texts: list[str]) -> pa.RecordBatch:
+    """A row for each document of a block. The first one also lists the block's pairs of ids and, packed, which of them each text links."""
+    words, sizes = aligner.words(texts)
+    own, local = np.unique(words, return_inverse=True)
+    n_links = aligner.counts[own, 3]
+    pairs, places = np.unique(aligner.links[ranges(aligner.link_starts[own], n_links)], return_inverse=True)
+    starts = np.cumsum(n_links) - n_links
+    links = places[ranges(starts[local], n_links[local])]
+    counts = [_sums(column[words], sizes) for column in aligner.counts.T]
+    in_order = np.sort(np.repeat(np.arange(len(texts)), counts[3]) * len(pairs) + links)
+    ends = np.cumsum(sizes).tolist()
+    named = [aligner.groups[i] for i in words.tolist()]
+    groups = [b";".join(named[end - n:end]) for end, n in zip(ends, sizes.tolist())]
+    rest = [None] * (len(ids) - 1)
+    return pa.record_batch([
+        pa.array(np.full(len(ids), number)), pa.array(np.arange(len(ids), dtype=np.int32)), pa.array(ids, pa.int64()), *map(pa.array, counts),
+        pa.array(groups, pa.binary()).cast(pa.string()), pa.array([pack_numbers(np.diff(in_order, prepend=0)), *rest], pa.binary()),
+        pa.array([pairs, *rest], pa.list_(pa.int64())), pa.array([np.bincount(links, minlength=len(pairs)), *rest], pa.list_(pa.int64()))], _names(_ALIGNED))
+
+
+def _in_blocks(a_path: str, b_path: str, block_bytes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, number = _shared_aligner(a_path, b_path), TaskContext.get().partitionId() << 32
         ids: list = []
         texts: list[str] = []
         size = 0
-
-        def block() -> pa.RecordBatch:
-            words, sizes = aligner.words(texts)
-            own, local = np.unique(words, return_inverse=True)
-            n_links = aligner.counts[own, 3]
-            links = aligner.links[ranges(aligner.link_starts[own], n_links)]
-            pairs, places = np.unique(links, return_inverse=True)
-            often = np.repeat(np.bincount(local, minlength=len(own)), n_links)
-            totals = np.bincount(places, often, len(pairs)).astype(np.int64)
-            groups = pa.array([aligner.groups[i] for i in own.tolist()], pa.binary()).cast(pa.string())
-            columns = [np.array([number]), ids, sizes.astype(np.int32), local.astype(np.int32), groups,
-                       *aligner.counts[own].T.astype(np.int32), places.astype(np.int32), pairs, totals]
-            return pa.record_batch([pa.array(columns[0]), *(pa.ListArray.from_arrays([0, len(c)], pa.array(c, pa.int64()) if c is ids else pa.array(c))
-                                                            for c in columns[1:])], _BLOCK_NAMES)
-
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids.append(doc_id)
                 texts.append(text.as_py() or "")
                 size += len(texts[-1])
                 if size >= block_bytes:
-                    yield block()
+                    yield _aligned(aligner, number, ids, texts)
                     ids, texts, size, number = [], [], 0, number + 1
         if ids:
-            yield block()
+            yield _aligned(aligner, number, ids, texts)
     return run
 
 
-def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Exact sums of consecutive runs of whole numbers."""
-    total = np.concatenate([[0], np.cumsum(values, dtype=np.int64)])
-    ends = np.cumsum(sizes, dtype=np.int64)
-    return total[ends] - total[ends - sizes]
-
+def _rated(docs: pa.Table, counts: pa.Table) -> pa.Table:
+    """Add up how often the pairs that each document of a block links are linked anywhere."""
+    docs, counts = docs.sort_by("place"), counts.sort_by("pair")
+    n_links = np.asarray(docs["n_links"])
+    gaps, = unpack_numbers(int(n_links.sum()), docs["links"][0].as_py(), 1)
+    links = np.cumsum(gaps).astype(np.int64) % max(len(counts), 1)
+    sums = [pa.array(_sums(np.asarray(counts[name])[links], n_links)) for name in ("best", "count")]
+    names = _names(_RESULT)
+    return pa.table([*(docs[name] for name in names[:-2]), *sums], names)
 
-def _documents(blocks: pa.Table, counts: pa.Table) -> pa.Table:
-    counts = counts.sort_by("pair")
-    out = []
-    for i in range(len(blocks)):
-        row = {name: blocks[name][i].values for name in _BLOCK_NAMES[1:-2]}
-        sizes, words, links, n_links = (np.asarray(row[name]) for name in ("sizes", "words", "links", "n_links"))
-        of_word = [np.asarray(row[name]) for name in ("n_a", "n_b", "n_groups", "n_links")]
-        of_word += [_sums(np.asarray(counts[name].combine_chunks())[links], n_links) for name in ("best", "count")]
-        groups, ends = row["groups"].to_pylist(), np.cumsum(sizes).tolist()
-        named = list(map(groups.__getitem__, words.tolist()))
-        texts = [";".join(named[end - n:end]) for end, n in zip(ends, sizes.tolist())]
-        out.append(pa.table([row["doc_ids"], *(pa.array(_sums(values[words], sizes)) for values in of_word), pa.array(texts, pa.string())],
-                            [column.split()[0] for column in _RESULT.split(", ")]))
-    return pa.concat_tables(out)
 
-
-def align_documents(docs: DataFrame, a_path: str | None = None, b_path: str | None = None, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def align_documents(docs: DataFrame, a_path: str | None = None, b_path: str | None = None, block_bytes: int = BLOCK_BYTES,
+                    keep_groups: Callable[[Column], Column] = lambda groups: groups) -> DataFrame:
     """Align the tokens of both vocabularies over a space and the text of each document.
 
     One row per row of ``docs``: ``doc_id``; the numbers of tokens ``n_a`` and ``n_b``, of groups and of links (``n_links``); ``groups``, the ids of
     both in each group, as ``a1,a2|b1;a3|b2``; ``count_sum``, how often each link's pair of ids is linked in all documents, added up; and
     ``n_best``, the links whose pair is the most frequent of its B id. A null or empty text has no tokens, nor has one that
     a vocabulary can't give back byte for byte; the counts are then 0. The paths default to files in the folder ``TOKENIZER_DIR`` names.
+
+    Groups take more room than the texts. ``keep_groups`` says what to keep of them, a checksum for instance, before rows are stored.
     """
     b_path = b_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_FILE)
-    blocks = store_for_run(docs.select("doc_id", "text").mapInArrow(_blocks(tokenizer_path(a_path), b_path, block_bytes), _BLOCK), "aligned-blocks")
-    pairs = blocks.select("block", F.explode(F.arrays_zip("pairs", "pair_counts")).alias("x")).select(
-        F.col("block").alias("of_block"), F.col("x.pairs").alias("pair"), F.col("x.pair_counts").alias("n"))
+    aligned = store_for_run(docs.select("doc_id", "text").mapInArrow(_in_blocks(tokenizer_path(a_path), b_path, block_bytes), _ALIGNED).withColumn(
+        "groups", keep_groups(F.col("groups")).cast("string")), "aligned-documents")
+    pairs = aligned.where("place = 0").select(F.col("block").alias("of_block"), F.explode(F.arrays_zip("pairs", "pair_counts")).alias("x")).select(
+        "of_block", F.col("x.pairs").alias("pair"), F.col("x.pair_counts").alias("n"))
     n_pieces = SentencePieceProcessor(model_file=b_path).get_piece_size()
     # An id of B meets no more ids than A has, so these windows stay small.
     own = Window.partitionBy(F.col("pair") % n_pieces)
     counts = pairs.groupBy("pair").agg(F.sum("n").alias("count")).withColumn(
         "best", (F.col("count") == F.max("count").over(own)).cast("long"))
     answers = pairs.select("of_block", "pair").join(store_for_run(counts, "pair-counts"), "pair")
-    return blocks.drop("pairs", "pair_counts").groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(_documents, _RESULT)
+    return aligned.drop("pairs", "pair_counts").groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(_rated, _RESULT)
 
 
 def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How the tokens of both vocabularies align in all documents, with a checksum of the groups."""
-    aligned = align_documents(spark.read.parquet(os.path.join(sf_dir, "documents.parquet")))
-    checksum = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
-    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", checksum.alias("groups_sha256"))
+    aligned = align_documents(spark.read.parquet(os.path.join(sf_dir, "documents.parquet")),
+                              keep_groups=lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256)))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))

@@ -61,7 +61,7 @@ def test_alignment_matches_comparing_every_pair(spark, rows):
     best = {}
     for (_, j), n in pairs.items():
         best[j] = max(best.get(j, 0), n)
-    expected = [(doc_id, a, b, n, len(links), sum(pairs[p] == best[p[1]] for p in links), sum(pairs[p] for p in links), groups)
+    expected = [(doc_id, a, b, n, len(links), groups, sum(pairs[p] == best[p[1]] for p in links), sum(pairs[p] for p in links))
                 for doc_id, a, b, links, groups, n in found]
     docs = spark.createDataFrame(rows, "doc_id long, text string, pair long").repartition(3)
     for size in (300, 1 << 20):
