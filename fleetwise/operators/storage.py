@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.session import new_table_path, shared_folder
+from fleetwise.session import delete_at_exit, new_table_path, shared_folder
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -24,9 +24,10 @@ def write_keyed_table(spark: SparkSession, df: DataFrame, name: str, keys: list[
     key (for example out of a window partitioned by it) to skip the shuffle. The
     table sits in the cluster's shared folder, which makes later stages
     independent of the lineage that produced it: a lost executor re-reads the
-    table instead of recomputing the inputs.
+    table instead of recomputing the inputs. It is deleted when the application ends.
     """
     path = new_table_path(spark, name)
+    delete_at_exit(spark, path)
     if not clustered:
         df = df.repartition(F.col(keys[0]))
     df.sortWithinPartitions(*keys).write.mode("errorifexists").parquet(path)

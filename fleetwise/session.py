@@ -106,6 +106,13 @@ def delete_at_exit(spark: SparkSession, path: str) -> None:
     hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
 
 
+def keep_after_exit(spark: SparkSession, path: str) -> None:
+    """Take back :func:`delete_at_exit` for a path that has proved its worth."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).cancelDeleteOnExit(hadoop_path)
+
+
 def store_for_run(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, so that later steps and lost tasks do not recompute it.
 

@@ -32,7 +32,7 @@ def spark():
         master="local[8]",
         shuffle_partitions=8,
         checkpoint_dir=os.path.join(scratch, "checkpoints"),
-        extra_conf={"spark.driver.memory": "8g"},
+        extra_conf={"spark.driver.memory": "8g", "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")},
     )
     yield session
     session.stop()

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from fleetwise.plans import catalog, definitions
 from fleetwise.sources.tables import SCHEMAS
 
@@ -87,7 +85,23 @@ def test_sql_folder_listing_feeds_definitions(spark, tmp_path):
     listing = read_sql_folder(spark, str(root))
     defs = definitions.build_view_definitions(listing)
     assert sorted((r.dataset, r.view_name) for r in defs.collect()) == [("ops", "deep"), ("ops", "trips")]
-    assert os.path.exists(root)
+
+
+def test_sql_folder_shows_empty_folders_and_hidden_names(spark, tmp_path):
+    from fleetwise.sources.sql_folder import read_sql_folder
+
+    (tmp_path / "_ops").mkdir()
+    (tmp_path / ".none" / "deeper").mkdir(parents=True)
+    texts = {"_ops/_v.sql": "select 'é'\r\n", "_ops/.w.sql": "", "_ops/odd name#%20?.sql": "select 2", ".top": "x"}
+    for path, text in texts.items():
+        (tmp_path / path).write_bytes(text.encode())
+    (tmp_path / "_ops" / "bytes.sql").write_bytes(b"a\xff")
+    for root in (str(tmp_path), f"file:{tmp_path}", f"file://{tmp_path}/"):
+        got = {r.path: (r.content, r.size_bytes) for r in read_sql_folder(spark, root).collect()}
+        assert got == {f"sql/{path}": (text, len(text.encode())) for path, text in texts.items()} | {
+            "sql/_ops/": ("", 0), "sql/.none/": ("", 0), "sql/.none/deeper/": ("", 0), "sql/_ops/bytes.sql": ("a\ufffd", 2)}
+    (tmp_path / "empty").mkdir()
+    assert read_sql_folder(spark, str(tmp_path / "empty")).count() == 0
 
 
 def test_reachability_handles_cycles(spark):
