@@ -38,7 +38,7 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text", limit: int = BLOCK_
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and the offset where each begins (one more offset ends the last)."""
-    filled = pc.fill_null(texts.cast(pa.large_string()), "")
+    filled = pc.fill_null(texts.cast(pa.large_binary()), b"")
     offsets = np.frombuffer(filled.buffers()[1], np.int64)[filled.offset:filled.offset + len(filled) + 1]
     data = np.frombuffer(filled.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
     return data, offsets - offsets[0]

@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwise.llm.blocks import ByteHasher, lower_bytes, text_blocks, text_bytes, word_bounds
+from fleetwise.llm.hot_keys import rows_with
 from fleetwise.session import delete_at_exit, new_table_path, store_for_run
 
 MIN_DOCUMENTS = 10
 DELIVERIES = 4
 LEVEL_RUNS = 3
-CROWD_SHARE = 100_000
 
 _NEWLINE = 10
 
@@ -152,12 +152,8 @@ def remove_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, del
         runs.add(lines.where(F.pmod("row_key", F.lit(deliveries)) == part))
     common = store_for_run(runs.common(), "common-lines")
     runs.close()
-    # A line that makes up more than one in CROWD_SHARE of all lines would crowd one task of a join. There are fewer than CROWD_SHARE
-    # such lines, so every task can hold them all.
-    crowded = lines.count() // CROWD_SHARE
-    often = lines.join(F.broadcast(common.where(F.col("documents") > crowded)), "line", "left_semi")
-    rest = lines.join(common.where(F.col("documents") <= crowded), "line", "left_semi")
-    marks = often.unionByName(rest).groupBy("row_key").agg(F.collect_set("line").alias("common"))
+    shared = rows_with(lines, common, ["line"], "documents", lines.count())
+    marks = shared.groupBy("row_key").agg(F.collect_set("line").alias("common"))
     return keyed.join(marks.hint("merge"), "row_key", "left").select("doc_id", "text", F.coalesce("common", F.array().cast("array<bigint>"))).mapInArrow(
         _rest, "doc_id long, n_lines long, n_dropped long, text string")
 

@@ -3,9 +3,11 @@
 Every byte covered by a string of a given length that also starts somewhere else goes, each occurrence alike.
 
 To spread the work, each such string is assigned to an anchor: the short byte run inside it with the smallest hash. Equal
-strings have equal anchors, so only text around anchors that occur twice needs a closer look. That text is dealt by anchor and
-indexed in pieces of bounded size: suffixes in order give a Burrows-Wheeler transform, which has few runs where text
-repeats. Match lengths are computed at the ends of runs only; all others follow from them while streaming over the text.
+strings have equal anchors at equal places, so they also share the bytes around it: the strings of an anchor are split by where it lies in
+them, and what all strings of one part have in common is their key. Only text around keys that occur twice needs a closer look. That
+text is dealt by key and indexed in pieces of bounded size: suffixes in order give a Burrows-Wheeler transform, which has few
+runs where text repeats. Match lengths are computed at the ends of runs only; all others follow from them while streaming over
+the text. Where too many different surroundings share a key for one index, they are split into narrower parts with longer keys first.
 """
 
 from __future__ import annotations
@@ -18,11 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwise.llm.blocks import ByteHasher, text_blocks, text_bytes
+from fleetwise.llm.blocks import ByteHasher, mix, text_blocks, text_bytes
+from fleetwise.llm.hot_keys import rows_with
 from fleetwise.session import store_for_run
 
 LENGTH, ANCHOR = 400, 32
 INDEX_BYTES = 4 << 20
+# Strings of one part begin within so many bytes of each other. In the last parts all strings are equal.
+PART_STARTS = (185, 23, 1)
 CROWD = 3_000
 _PLACE_BITS = 24
 _STRETCH = 1 << 23
@@ -39,10 +44,11 @@ def _smallest_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def anchored_windows(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Group the starts of all ``length``-byte strings by text and anchor.
+def anchored_windows(data: np.ndarray, offsets: np.ndarray, length: int, anchor: int, part: int) -> tuple[np.ndarray, ...]:
+    """Group the starts of all ``length``-byte strings by text, anchor and part, of at most ``part`` starts each.
 
-    Gives the text's number, the first start in it, the number of starts, the anchor's hash and the hash of all bytes the strings cover.
+    Gives the text's number, the first start in it, the number of starts, the hash of the bytes that all possible strings of the part share and
+    the hash of all bytes the strings cover.
     """
     if len(data) < length:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
@@ -54,28 +60,33 @@ def anchored_windows(data: np.ndarray, offsets: np.ndarray, length: int, anchor:
     text = np.searchsorted(offsets, starts, "right") - 1
     inside = starts + length <= offsets[text + 1]
     starts, text, chosen = starts[inside], text[inside], chosen[inside]
+    number = (chosen - starts) // part
     new = np.ones(len(starts), bool)
-    new[1:] = (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1])
+    new[1:] = (chosen[1:] != chosen[:-1]) | (text[1:] != text[:-1]) | (number[1:] != number[:-1])
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(starts)))
-    begin = starts[first]
-    return text[first], begin - offsets[text[first]], count, codes[chosen[first]], hasher(begin, begin + count + length - 1)
+    begin, number, chosen = starts[first], number[first], chosen[first]
+    # The anchor lies ``nearest`` to ``farthest`` bytes behind the start of any string of the part.
+    nearest, farthest = number * part, np.minimum((number + 1) * part - 1, length - anchor)
+    shared = mix(hasher(chosen - nearest, chosen - farthest + length) + number.astype(np.uint64))
+    return text[first], begin - offsets[text[first]], count, shared, hasher(begin, begin + count + length - 1)
 
 
-def _windows(length: int, anchor: int):
+def _windows(length: int, anchor: int, part: int):
+    """Windows of stretches of text, whose first two columns are the text's key and the place where the stretch begins."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, keys = batch.column(0), np.asarray(batch.column(2))
+            keys, places = np.asarray(batch.column(0)), np.asarray(batch.column(1))
             for start, texts in text_blocks(batch):
                 data, offsets = text_bytes(texts)
                 # A very long text is taken in stretches that overlap by one byte less than a string.
                 for at in range(0, max(len(data), 1), _STRETCH):
-                    part = data[at:at + _STRETCH + length - 1]
-                    local = np.clip(offsets - at, 0, len(part))
-                    text, first, count, code, whole = anchored_windows(part, local, length, anchor)
-                    first = first + np.maximum(at - offsets[text], 0)
-                    yield pa.record_batch([ids.take(pa.array(start + text)), pa.array(keys[start + text]), pa.array(first), pa.array(count), pa.array(code.astype(np.int64)),
-                                           pa.array(whole.astype(np.int64))], ["of_doc", "text_key", "first", "starts", "anchor", "whole"])
+                    stretch = data[at:at + _STRETCH + length - 1]
+                    local = np.clip(offsets - at, 0, len(stretch))
+                    text, first, count, code, whole = anchored_windows(stretch, local, length, anchor, part)
+                    first = first + np.maximum(at - offsets[text], 0) + places[start + text]
+                    yield pa.record_batch([pa.array(keys[start + text]), pa.array(first), pa.array(count), pa.array(code.astype(np.int64)),
+                                           pa.array(whole.astype(np.int64))], ["row_key", "first", "starts", "key", "whole"])
     return run
 
 
@@ -132,7 +143,7 @@ def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _found(keys: list, first: list, last: list) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(keys, pa.int64()), pa.array(first, pa.int64()), pa.array(last, pa.int64())], ["text_key", "first", "last"])
+    return pa.record_batch([pa.array(keys, pa.int64()), pa.array(first, pa.int64()), pa.array(last, pa.int64())], ["row_key", "first", "last"])
 
 
 def _indexed(pieces: list[tuple[int, int, bytes]], length: int) -> pa.RecordBatch:
@@ -171,17 +182,6 @@ def _index(length: int, limit: int):
     return run
 
 
-def _each_string(length: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, key, at, content in zip(*(column.to_pylist() for column in batch.columns)):
-                starts = np.arange(len(content) - length + 1)
-                codes = ByteHasher(np.frombuffer(content, np.uint8))(starts, starts + length)
-                yield pa.record_batch([pa.array(codes.astype(np.int64)), pa.array(np.full(len(starts), key)), pa.array(starts + at)],
-                                      ["code", "text_key", "first"])
-    return run
-
-
 def _kept(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,42 +201,49 @@ def _kept(length: int):
     return run
 
 
-def remove_repeated_text(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, index_bytes: int = INDEX_BYTES,
-                         crowd: int = CROWD) -> DataFrame:
+def _part(stretches: DataFrame, length: int, anchor: int, part: int, index_bytes: int, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Where repeated strings start in stretches of texts (``row_key``, ``at`` and ``text``), and stretches that need narrower parts."""
+    windows = store_for_run(stretches.mapInArrow(
+        _windows(length, anchor, part), "row_key long, first long, starts long, key long, whole long"), "text-windows")
+    shared = windows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    windows = store_for_run(rows_with(windows, shared, ["key"], "n", windows.count()).drop("n"), "shared-windows")
+    # Windows that are equal as a whole are repeated from their first string to their last.
+    different = store_for_run(windows.groupBy("key", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("row_key", "first", "starts")).alias("at")), "different-windows")
+    copies = rows_with(windows, different.where("n > 1").select("key", "whole", "n"), ["key", "whole"], "n", windows.count()).select(
+        "row_key", "first", (F.col("first") + F.col("starts") - 1).alias("last"))
+    # One of each is compared with the others of the same key.
+    several = different.groupBy("key").agg(F.count("*").alias("around")).where("around > 1")
+    places = rows_with(different.select("key", "at"), several, ["key"], "around", different.count()).select("key", "around", "at.*")
+    pieces = store_for_run(places.join(stretches.select("row_key", "at", "text"), "row_key").where(
+        (F.col("first") >= F.col("at")) & (F.col("first") + F.col("starts") + length - 1 <= F.col("at") + F.octet_length("text"))).select(
+        "around", "key", "row_key", "first", F.substring(
+            F.col("text").cast("binary"), (F.col("first") - F.col("at")).cast("int") + 1, (F.col("starts") + length - 1).cast("int")).alias("content")),
+        "compared-text")
+    indexed = (pieces.where(F.col("around") <= crowd).repartition("key").sortWithinPartitions("key").select("key", "row_key", "first", "content")
+               .mapInArrow(_index(length, index_bytes), "row_key long, first long, last long"))
+    return copies.unionByName(indexed), pieces.where(F.col("around") > crowd).select("row_key", F.col("first").alias("at"), F.col("content").alias("text"))
+
+
+def remove_repeated_text(docs: DataFrame, length: int = LENGTH, anchor: int = ANCHOR, index_bytes: int = INDEX_BYTES, crowd: int = CROWD,
+                         part_starts: tuple[int, ...] = PART_STARTS) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that also starts elsewhere in the corpus or the same text.
 
     One row per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and ``kept``, the remaining bytes, which may
     begin or end inside a character. Strings never cross documents; repeated rows are copies of each other and lose all long text.
-    A null text is empty. Where more than ``crowd`` different surroundings share an anchor, their strings are counted by hash over all
-    tasks instead of being indexed in one.
+    A null text is empty; an empty table gives no rows. Where more than ``crowd`` different surroundings share a key, they are split
+    into the next narrower parts of ``part_starts``, which ends with 1, before they are indexed.
     """
-    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_key", F.xxhash64("text"))
-    long = keyed.where(F.octet_length("text") >= length).select("doc_id", "text", "text_key")
-    windows = store_for_run(long.mapInArrow(_windows(length, anchor), "of_doc long, text_key long, first long, starts long, anchor long, whole long"), "text-windows")
-    shared = windows.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    windows = store_for_run(windows.join(shared, "anchor"), "shared-windows")
-    # Windows that are equal as a whole are repeated from their first string to their last.
-    different = store_for_run(windows.groupBy("anchor", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("text_key", "of_doc", "first", "starts")).alias("at")), "different-windows")
-    copies = windows.join(different.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select(
-        "text_key", "first", (F.col("first") + F.col("starts") - 1).alias("last"))
-    # One of each is compared with the others around the same anchor.
-    several = different.groupBy("anchor").agg(F.count("*").alias("around")).where("around > 1")
-    places = different.join(several, "anchor").select("anchor", "around", "at.*")
-    texts = long.withColumnRenamed("text_key", "of_text")
-    same = (F.col("of_text") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("of_doc"))
-    pieces = store_for_run(texts.join(places, same).select("around", "anchor", "text_key", "first", F.substring(
-        F.col("text").cast("binary"), F.col("first").cast("int") + 1, (F.col("starts") + length - 1).cast("int")).alias("content")), "compared-text")
-    columns = ["anchor", "text_key", "first", "content"]
-    indexed = (pieces.where(F.col("around") <= crowd).repartition("anchor").sortWithinPartitions("anchor").select(columns)
-               .mapInArrow(_index(length, index_bytes), "text_key long, first long, last long"))
-    strings = pieces.where(F.col("around") > crowd).select(columns).mapInArrow(
-        _each_string(length), "code long, text_key long, first long").distinct()
-    often = strings.groupBy("code").agg(F.count("*").alias("n")).where("n > 1").select("code")
-    counted = strings.join(often, "code").select("text_key", "first", F.col("first").alias("last"))
-    spans = copies.unionByName(indexed).unionByName(counted).distinct().groupBy("text_key").agg(
-        F.collect_list(F.struct("first", "last")).alias("spans"))
-    return keyed.join(spans, "text_key", "left").select("doc_id", "text", "spans").mapInArrow(
+    keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row_key", F.xxhash64("doc_id", "text"))
+    stretches = keyed.where(F.octet_length("text") >= length).select("row_key", F.lit(0).cast("long").alias("at"), "text")
+    spans = None
+    for part in part_starts:
+        found, stretches = _part(stretches, length, anchor, part, index_bytes, crowd)
+        spans = found if spans is None else spans.unionByName(found)
+        if stretches.isEmpty():
+            break
+    spans = spans.distinct().groupBy("row_key").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    return keyed.join(spans, "row_key", "left").select("doc_id", "text", "spans").mapInArrow(
         _kept(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

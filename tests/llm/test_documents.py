@@ -95,16 +95,26 @@ def test_near_duplicates_among_many_near_misses(spark, monkeypatch, crowd):
 
 
 @pytest.mark.parametrize("crowd", [3_000, 1])
-def test_repeated_text(docs, rows, crowd):
+def test_repeated_text(docs, rows, empty, crowd):
     length, content = 120, {r[0]: (r[1] or "").encode() for r in rows}
     strings = [b[i:i + length] for b in content.values() for i in range(len(b) - length + 1)]
     seen, twice = set(), set()
     for s in strings:
         (twice if s in seen else seen).add(s)
-    got = {r.doc_id: bytes(r.kept) for r in remove_repeated_text(docs, length, 16, 2_000, crowd).collect()}
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeated_text(docs, length, 16, 2_000, crowd, (53, 7, 1)).collect()}
     for doc_id, b in content.items():
         gone = {i + k for i in range(len(b) - length + 1) if b[i:i + length] in twice for k in range(length)}
         assert got[doc_id] == bytes(c for i, c in enumerate(b) if i not in gone)
+    assert remove_repeated_text(empty).count() == 0
+
+
+def test_only_long_passages_are_removed(spark):
+    rng = random.Random(2)
+    # Made-up passages that many documents share, one just long enough to go and one just too short.
+    long, short = ("".join(rng.choices("abcdefgh ", k=n)) for n in (400, 399))
+    texts = [f"{i:>5}{_prose(rng, 40)}{chr(33 + i)}{long if i % 2 else short}{chr(33 + i)}{_prose(rng, 30)}" for i in range(60)]
+    got = remove_repeated_text(spark.createDataFrame(enumerate(texts), "doc_id long, text string").repartition(3)).collect()
+    assert {r.doc_id: r.kept.decode() for r in got} == {i: text.replace(long, "") for i, text in enumerate(texts)}
 
 
 def test_fingerprints_follow_the_next_document(docs, rows, empty):
