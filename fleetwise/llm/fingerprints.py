@@ -41,7 +41,9 @@ def fingerprints(texts: list[str]) -> np.ndarray:
         found = filled[row, donor]
         donors[row[found], place[found]] = bins[row[found], donor[found]]
         row, place = row[~found], place[~found]
-    low = (mix(donors) & np.uint64(2**BITS - 1)).astype(np.uint8)
+    # The bin's number takes part, so that a value lent to several bins has bits of its own in each.
+    own = mix(np.arange(1, BINS + 1, dtype=np.uint64))
+    low = (mix(donors ^ own) & np.uint64(2**BITS - 1)).astype(np.uint8)
     low[~some] = 0
     bits = low[:, :, None] >> np.arange(BITS, dtype=np.uint8) & 1
     return np.packbits(bits.reshape(len(texts), -1), axis=1)
