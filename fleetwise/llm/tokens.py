@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
 
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -66,6 +67,11 @@ class TextEncoder:
     def __init__(self, path: str, remembered: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
+        # The library's own cache costs more than it saves, since frequent runs are remembered here.
+        with open(path, encoding="utf-8") as file:
+            model = json.load(file)["model"]
+        merges = [tuple(pair.split(" ")) if isinstance(pair, str) else tuple(pair) for pair in model["merges"]]
+        self._tokenizer.model = models.BPE(vocab=model["vocab"], merges=merges, cache_capacity=0)
         self._tokenizer.encode_special_tokens = True
         self._model, self._symbols = self._tokenizer.model, byte_symbols()
         self._runs = _Remembered(self._run, remembered)
