@@ -9,7 +9,6 @@ several runs, they become one run of the next level, so a line is rewritten only
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 from functools import reduce
 
@@ -20,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwise.llm.blocks import ByteHasher, lower_bytes, text_blocks, text_bytes, word_bounds
+from fleetwise.llm.buckets import bucketed_for_run
 from fleetwise.llm.hot_keys import rows_with
-from fleetwise.session import delete_at_exit, new_table_path, store_for_run
+from fleetwise.session import store_for_run
 
 MIN_DOCUMENTS = 10
 DELIVERIES = 4
@@ -62,21 +62,11 @@ def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class LineRuns:
-    """In how many documents each line occurs, over any number of deliveries."""
+    """In how many documents each line occurs, over any number of deliveries. Runs have equal buckets, so merging them moves no row."""
 
-    def __init__(self, spark: SparkSession, min_documents: int = MIN_DOCUMENTS, level_runs: int = LEVEL_RUNS):
-        self._spark, self._min, self._level_runs = spark, min_documents, level_runs
-        self._buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    def __init__(self, min_documents: int = MIN_DOCUMENTS, level_runs: int = LEVEL_RUNS):
+        self._min, self._level_runs = min_documents, level_runs
         self.levels: list[list[DataFrame]] = []
-        self._tables: list[str] = []
-
-    def _run(self, counts: DataFrame) -> DataFrame:
-        """Store counts as a run. Runs have equal buckets, so they are joined without moving any row."""
-        path, name = new_table_path(self._spark, "line-run"), f"line_run_{uuid.uuid4().hex}"
-        delete_at_exit(self._spark, path)
-        counts.write.format("parquet").option("path", path).bucketBy(self._buckets, "line").sortBy("line").saveAsTable(name)
-        self._tables.append(name)
-        return self._spark.table(name)
 
     def _merged(self, runs: list[DataFrame]) -> DataFrame:
         def both(a: DataFrame, b: DataFrame) -> DataFrame:
@@ -90,14 +80,14 @@ class LineRuns:
         fresh = lines.groupBy("line").agg(F.count("*").alias("documents"))
         for run in (run for level in self.levels for run in level):
             fresh = fresh.join(run.where(F.col("documents") >= self._min).hint("merge"), "line", "left_anti")
-        arriving, level = self._run(fresh), 0
+        arriving, level = bucketed_for_run(fresh, "line-run", "line"), 0
         while True:
             if level == len(self.levels):
                 self.levels.append([])
             self.levels[level].append(arriving)
             if len(self.levels[level]) < self._level_runs:
                 return
-            arriving, self.levels[level] = self._run(self._merged(self.levels[level])), []
+            arriving, self.levels[level] = bucketed_for_run(self._merged(self.levels[level]), "line-run", "line"), []
             level += 1
 
     def common(self) -> DataFrame:
@@ -105,11 +95,6 @@ class LineRuns:
         runs = [run for level in self.levels for run in level]
         return self._merged(runs).where(F.col("documents") >= self._min)
 
-    def close(self) -> None:
-        """Take the runs out of the catalog again."""
-        for name in self._tables:
-            self._spark.sql(f"DROP TABLE {name}")
-
 
 def _rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts without the lines listed for them."""
@@ -144,14 +129,12 @@ def remove_common_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, del
     empty text is one empty line; repeated rows count as documents of their own. The table is added in several deliveries.
     Texts are joined with their common lines by a hash of id and text, so copies of a text do not meet in one task.
     """
-    spark = docs.sparkSession
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("row_key", F.xxhash64("doc_id", "text"))
     lines = store_for_run(keyed.select("row_key", "text").mapInArrow(_lines, "row_key long, line long"), "document-lines")
-    runs = LineRuns(spark, min_documents)
+    runs = LineRuns(min_documents)
     for part in range(deliveries):
         runs.add(lines.where(F.pmod("row_key", F.lit(deliveries)) == part))
     common = store_for_run(runs.common(), "common-lines")
-    runs.close()
     shared = rows_with(lines, common, ["line"], "documents", lines.count())
     marks = shared.groupBy("row_key").agg(F.collect_set("line").alias("common"))
     return keyed.join(marks.hint("merge"), "row_key", "left").select("doc_id", "text", F.coalesce("common", F.array().cast("array<bigint>"))).mapInArrow(

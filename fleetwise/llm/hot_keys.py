@@ -16,5 +16,6 @@ def rows_with(rows: DataFrame, keys: DataFrame, on: list[str], count: str, total
     be too low; it decides only where the rows are joined.
     """
     crowded = total // CROWD_SHARE
-    often = rows.join(F.broadcast(keys.where(F.col(count) > crowded)), on)
-    return often.unionByName(rows.join(keys.where(F.col(count) <= crowded), on))
+    often = F.broadcast(keys.where(F.col(count) > crowded))
+    rest = rows.join(often.select(*on), on, "left_anti").join(keys.where(F.col(count) <= crowded), on)
+    return rows.join(often, on).unionByName(rest)

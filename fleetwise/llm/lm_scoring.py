@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwise.llm.blocks import BLOCK_BYTES, hashed_words, mix, pack_numbers, text_blocks, unpack_numbers
+from fleetwise.llm.buckets import bucketed_for_run
 from fleetwise.session import store_for_run
 
 SLICES = 8
@@ -131,10 +132,17 @@ def _losses(totals: tuple[int, int], vocabulary: int):
         out = []
         for begin, first, last in zip(sorted(counts), edges[:-1], edges[1:]):
             model = np.concatenate([np.stack(c) for c in counts[begin]], axis=1).astype(np.float64) if counts[begin] else np.zeros((2, 0))
-            rows = [b.slice(start, len(texts)) for b in docs.slice(first, last - first).to_batches() for start, texts in text_blocks(b)]
-            features = [_features(b.column(1)) for b in rows]
-            keys = np.unique(np.concatenate([np.unique(np.concatenate(f[:2])) for f in features])) if features else np.zeros(0, np.uint64)
-            out += [_scored(b, *(np.searchsorted(keys, k) for k in f[:2]), f[2], model, totals, vocabulary) for b, f in zip(rows, features)]
+            rows, own, numbers = [], [], []
+            for b in docs.slice(first, last - first).to_batches():
+                for start, texts in text_blocks(b):
+                    single, pair, offsets = _features(texts)
+                    found, places = np.unique(np.concatenate([single, pair]), return_inverse=True)
+                    rows.append((b.slice(start, len(texts)), offsets))
+                    own.append(found)
+                    numbers.append(np.split(places, 2))
+            keys = np.unique(np.concatenate(own)) if own else []
+            for (b, offsets), found, places in zip(rows, own, numbers):
+                out.append(_scored(b, *(np.searchsorted(keys, found)[p] for p in places), offsets, model, totals, vocabulary))
         return pa.Table.from_batches(out)
     return run
 
@@ -164,19 +172,26 @@ def _scored(docs: pa.RecordBatch, single: np.ndarray, pair: np.ndarray, offsets:
 
 def _own_counts(owner: np.ndarray, numbers: np.ndarray, size: int) -> np.ndarray:
     """For each word, how often its number occurs in its own text."""
-    _, place, counts = np.unique(owner * size + numbers, return_inverse=True, return_counts=True)
-    return counts[place]
+    codes = owner * size + numbers
+    order = np.argsort(codes)
+    first = np.flatnonzero(np.diff(codes[order], prepend=-1))
+    counts = np.diff(np.append(first, len(codes)))
+    out = np.empty(len(codes), np.int64)
+    out[order] = np.repeat(counts, counts)
+    return out
 
 
 def score_documents(docs: DataFrame, target: DataFrame) -> DataFrame:
     """Score every document: ``doc_id``, ``n_words``, ``in_target``, ``target_loss``, ``background_loss`` and ``score``.
 
     ``target`` lists the ``doc_id`` of documents known to be good. Losses are natural logarithms per word; they are null
-    for null texts and texts without words. Counts cover all documents.
+    for null texts and texts without words. Counts cover all documents. An empty table gives no rows.
     """
     good = target.select("doc_id").distinct().withColumn("in_target", F.lit(True))
-    marked = docs.select("doc_id", "text").join(good, "doc_id", "left").withColumn("in_target", F.coalesce("in_target", F.lit(False)))
-    blocks = store_for_run(marked.mapInArrow(_in_blocks, "doc_id long, text string, in_target boolean, block long, row long"), "scored-documents")
+    marked = docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left").withColumn("in_target", F.coalesce("in_target", F.lit(False)))
+    # Texts are stored by block, where the answers for the block meet them.
+    blocks = bucketed_for_run(marked.mapInArrow(
+        _in_blocks, "doc_id long, text string, in_target boolean, block long, row long"), "scored-documents", "block")
     size = blocks.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     requests = blocks.mapInArrow(_counted(1 + size // RANGE_BYTES), "block long, begin long, range long, n long, packed binary")
     known = store_for_run(requests.groupBy("range").applyInArrow(

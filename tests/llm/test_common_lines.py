@@ -39,18 +39,17 @@ def test_common_lines_leave_every_document(spark, rows, deliveries):
     got = [tuple(r) for r in remove_common_lines(docs, 10, deliveries).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
     assert any(r[2] for r in got) and any(not r[2] for r in got)
-    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run_")]
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("line_run")]
 
 
 def test_runs_are_merged_without_moving_them(spark):
-    runs = LineRuns(spark, min_documents=3, level_runs=2)
+    runs = LineRuns(min_documents=3, level_runs=2)
     for part in range(5):
         runs.add(spark.createDataFrame([(line,) for line in (1, 1, 2, 10 + part)], "line long"))
     assert [len(level) for level in runs.levels] == [1, 0, 1]
     common = runs.common()
     assert {(r.line, r.documents >= 3) for r in common.collect()} == {(1, True), (2, True)}
     assert "Exchange" not in common._jdf.queryExecution().executedPlan().toString()
-    runs.close()
 
 
 def test_empty_table(spark):

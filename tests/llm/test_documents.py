@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 
 from fleetwise.llm import lm_scoring, near_dedup
-from fleetwise.llm.fingerprints import fingerprint_documents
+from fleetwise.llm.fingerprints import WIDTH, fingerprint_documents, fingerprints, likeness
 from fleetwise.llm.lm_scoring import score_documents
 from fleetwise.llm.mixing import mix_sources, schedule
 from fleetwise.llm.near_dedup import keep_one_of_each, link_near_duplicates
@@ -127,6 +127,21 @@ def test_fingerprints_follow_the_next_document(docs, rows, empty):
     assert fingerprint_documents(empty).count() == 0
 
 
+def test_likeness_follows_the_shared_shingles():
+    rng, texts, sets = random.Random(3), [], []
+    for n in [*range(1, 11), 40, 300] * 6:
+        words = [f"w{rng.randint(0, 10**6)}" for _ in range(n)]
+        edited = [f"x{i}" if rng.random() < 0.5 / n else w for i, w in enumerate(words)]
+        for side in (words, edited, [f"y{rng.randint(0, 10**6)}"]):
+            texts.append(" ".join(side))
+            sets.append({tuple(side[i:i + WIDTH]) for i in range(max(1, len(side) - WIDTH + 1))})
+    prints = fingerprints(texts)
+    pairs = [(i, j) for i in range(0, len(texts), 3) for j in (i + 1, i + 2)]
+    near = likeness(*(prints[[p[side] for p in pairs]] for side in (0, 1)))
+    for (i, j), estimate in zip(pairs, near):
+        assert abs(estimate - len(sets[i] & sets[j]) / len(sets[i] | sets[j])) < 0.2
+
+
 def test_personal_data(spark, empty):
     # Invented addresses and numbers.
     text = "é mail a.b@c.example.org, call +1 (555) 010-0199 or 10.0.0.256 10.0.0.7; card 4111 1111 1111 1111."
