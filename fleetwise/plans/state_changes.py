@@ -44,6 +44,26 @@ def build_fleet_count_restatements(snapshot: DataFrame, lag_days: int = 1) -> Da
     return groups.withColumn("change", F.col("n_final") - F.col("n_reported"))
 
 
+def build_maintenance_turnaround(snapshot: DataFrame) -> DataFrame:
+    """Maintenance stays per month and depot in which they began: ``n_stays``, ``n_open``, ``n_returned`` and ``median_days``.
+
+    A stay is a longest run of a vehicle's days in maintenance; days of unlisted statuses are passed over. It has returned if the
+    vehicle's next day is in service or ready for it, and took the days from its first day to that one. Open stays have no later day.
+    Stays that begin with the vehicle's first known day are left out, since no one knows how long they had lasted.
+    """
+    days = snapshot.groupBy("id", "date").agg(F.max(F.struct("loaded_at", "vehicle_status_name", "group_id")).alias("latest")).select(
+        "id", "date", "latest.group_id", fleet_group(F.col("latest.vehicle_status_name")).alias("fleet_group")).where("fleet_group IS NOT NULL")
+    by_day = Window.partitionBy("id").orderBy("date")
+    kept = F.col("fleet_group") == "In Maintenance"
+    # Only the days on which a vehicle enters or leaves maintenance are compared further.
+    turns = days.withColumn("kept", kept).withColumn("before", F.lag("kept").over(by_day)).where("before IS NULL OR kept <> before")
+    stays = turns.withColumns({"left": F.lead("date").over(by_day), "next_group": F.lead("fleet_group").over(by_day)}).where("kept AND NOT before")
+    returned = F.coalesce(F.col("next_group").isin("Active Fleet", "Available Fleet"), F.lit(False))
+    return stays.groupBy(F.trunc("date", "month").alias("month"), "group_id").agg(
+        F.count("*").alias("n_stays"), F.count_if(F.col("left").isNull()).alias("n_open"), F.count_if(returned).alias("n_returned"),
+        F.median(F.when(returned, F.date_diff("left", "date"))).cast("double").alias("median_days"))
+
+
 def vehicle_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validity intervals of each vehicle's state, to look up any vehicle on any day."""
     return build_vehicle_state_history(read_table(spark, base_dir, "vehicle_snapshots"))
@@ -52,3 +72,8 @@ def vehicle_state_history(spark: SparkSession, base_dir: str) -> DataFrame:
 def fleet_count_restatements(spark: SparkSession, base_dir: str, lag_days: int = 1) -> DataFrame:
     """How late and corrected deliveries changed the first reported vehicle counts."""
     return build_fleet_count_restatements(read_table(spark, base_dir, "vehicle_snapshots"), lag_days)
+
+
+def maintenance_turnaround(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long vehicles stay in maintenance, per month and depot."""
+    return build_maintenance_turnaround(read_table(spark, base_dir, "vehicle_snapshots"))

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import statistics
 
 import pytest
 
-from fleetwise.plans.state_changes import build_fleet_count_restatements, build_vehicle_state_history
+from fleetwise.plans.rules import FLEET_GROUPS
+from fleetwise.plans.state_changes import build_fleet_count_restatements, build_maintenance_turnaround, build_vehicle_state_history
+from fleetwise.sources.tables import read_table
 
 SCHEMA = "id long, date date, loaded_at timestamp, vehicle_status_name string, group_id long, contact_id long, type_name string"
 
@@ -39,3 +43,27 @@ def test_restated_counts(spark, snapshot):
     got = {r.fleet_group: (r.n_reported, r.n_final, r.change)
            for r in build_fleet_count_restatements(spark.createDataFrame(rows * 2, SCHEMA)).collect()}
     assert got == {"Sold Vehicles": (2, 2, 0), None: (0, 1, 1)}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_maintenance_stays_match_walking_through_each_vehicle(spark, folder):
+    snapshot = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], folder), "vehicle_snapshots")
+    named = {status: name for name, statuses in FLEET_GROUPS for status in statuses}
+    latest = {}
+    for r in snapshot.select("id", "date", "loaded_at", "vehicle_status_name", "group_id").collect():
+        version = (r.loaded_at, r[3] is not None, r[3] or "", r[4] is not None, r[4] or 0)
+        latest[r.id, r.date] = max(latest.get((r.id, r.date), version), version)
+    vehicles, stays = {}, {}
+    for (vehicle, day), version in sorted(latest.items()):
+        if named.get(version[2]):
+            vehicles.setdefault(vehicle, []).append((day, named[version[2]], version[4] if version[3] else None))
+    for days in vehicles.values():
+        for i in range(1, len(days)):
+            if days[i][1] == "In Maintenance" != days[i - 1][1]:
+                after = next((d for d in days[i:] if d[1] != "In Maintenance"), None)
+                back = after is not None and after[1] in ("Active Fleet", "Available Fleet")
+                stays.setdefault((days[i][0].replace(day=1), days[i][2]), []).append((after, (after[0] - days[i][0]).days if back else None))
+    expected = {key: (len(found), sum(a is None for a, _ in found), len(took := [n for _, n in found if n is not None]),
+                      statistics.median(took) if took else None) for key, found in stays.items()}
+    got = {(r.month, r.group_id): tuple(r)[2:] for r in build_maintenance_turnaround(snapshot).collect()}
+    assert got == expected and expected
