@@ -10,41 +10,29 @@ from pyspark.sql import functions as F
 from fleetwise.operators.storage import cut_lineage
 
 
-
 def reachable_nodes(edges: DataFrame, src: list[str], dst: list[str], depth: str = "min_depth") -> DataFrame:
     """All (source, node) pairs connected by one or more edges, with the fewest edges.
 
-    ``edges`` has source columns ``src`` and target columns ``dst`` (same arity);
-    a target equal to a source continues along that source's edges. Rounds
-    extend the paths found in the previous round by one edge (semi-naive
-    evaluation) and keep only pairs not reached before, so cycles end and each
-    pair is reported at its minimum depth. Every round is a distributed join;
-    the driver only tests whether the frontier is empty.
+    ``edges`` has source columns ``src`` and target columns ``dst`` (same arity); a target equal to a source continues
+    along that source's edges. Each round doubles the distance covered: a shortest path of up to twice the
+    distance so far is one of exactly that distance and a known rest. So the number of rounds grows with the logarithm of
+    the longest path, and cycles end. The driver only tests whether any path is as long as the distance covered.
     """
     if len(src) != len(dst):
         raise ValueError("source and target key lists must have the same length")
-    # Every round joins with the edges, so they are materialized once. Each frontier is, too, so that no plan
-    # carries the lineage of earlier rounds; each round adds a new pair or is the last.
-    e = cut_lineage(edges.select(*[F.col(c) for c in src + dst]).distinct())
-    frontier = cut_lineage(e.withColumn(depth, F.lit(1)))
-    rounds_found = [frontier]
-    step = [F.col(f"_e_{c}") for c in dst]
-    rounds = 1
-    while not frontier.isEmpty():
-        renamed = e.select(*[F.col(s).alias(f"_k_{i}") for i, s in enumerate(src)],
-                           *[F.col(d).alias(f"_e_{d}") for d in dst])
-        cond = None
-        for i, d in enumerate(dst):
-            part = frontier[d] == renamed[f"_k_{i}"]
-            cond = part if cond is None else cond & part
-        extended = (
-            frontier.join(renamed, cond, "inner")
-            .select(*[frontier[s] for s in src], *[c.alias(d) for c, d in zip(step, dst)])
-            .distinct()
-        )
-        reached = reduce(DataFrame.unionByName, rounds_found).select(*src, *dst)
-        new = extended.join(reached, on=src + dst, how="left_anti")
-        rounds += 1
-        frontier = cut_lineage(new.withColumn(depth, F.lit(rounds)))
-        rounds_found.append(frontier)
-    return reduce(DataFrame.unionByName, rounds_found)
+    # Rounds are materialized, so that no plan carries the lineage of earlier ones.
+    rounds = [cut_lineage(edges.select(*src, *dst).distinct().withColumn(depth, F.lit(1)))]
+    distance = 1
+    while True:
+        # Only the last round can hold paths of the whole distance.
+        farthest = rounds[-1].where(F.col(depth) == distance)
+        if farthest.isEmpty():
+            return reduce(DataFrame.unionByName, rounds)
+        reached = reduce(DataFrame.unionByName, rounds)
+        rest = reached.select(*[F.col(s).alias(f"_from_{i}") for i, s in enumerate(src)],
+                              *[F.col(d).alias(f"_to_{i}") for i, d in enumerate(dst)], F.col(depth).alias("_more"))
+        meets = reduce(lambda a, b: a & b, [F.col(d) == F.col(f"_from_{i}") for i, d in enumerate(dst)])
+        longer = farthest.join(rest, meets).groupBy(*src, *[F.col(f"_to_{i}").alias(d) for i, d in enumerate(dst)]).agg(
+            (F.min("_more") + distance).alias(depth))
+        rounds.append(cut_lineage(longer.join(reached, src + dst, "left_anti").select(*src, *dst, depth)))
+        distance *= 2

@@ -62,7 +62,12 @@ class KeyedTable:
 
     def _stored(self, manifest: DataFrame) -> DataFrame:
         rows = self.spark.read.schema(self.stored_schema).parquet(os.path.join(self.path, "data"))
-        return rows.join(manifest, ["batch_folder", self.partition_by], "left_semi").drop("batch_folder")
+        listed = (rows["batch_folder"] == manifest["batch_folder"]) & self._same_partition(rows, manifest)
+        return rows.join(manifest, listed, "left_semi").drop("batch_folder")
+
+    def _same_partition(self, a: DataFrame, b: DataFrame) -> Column:
+        """Rows without a value in the partition column form a partition, too."""
+        return a[self.partition_by].eqNullSafe(b[self.partition_by])
 
     def merge(self, batch: DataFrame) -> None:
         latest = latest_per_key(batch.select(*self.schema.fieldNames()), self.keys, self.version)
@@ -73,14 +78,15 @@ class KeyedTable:
             return
         number, manifest = self._manifest()
         if manifest is not None:
-            current = self._stored(manifest).join(touched, self.partition_by, "left_semi")
+            stored = self._stored(manifest)
+            current = stored.join(touched, self._same_partition(stored, touched), "left_semi")
             latest = latest_per_key(current.select(*latest.columns).unionByName(latest), self.keys, self.version)
         run = uuid.uuid4().hex
         by_partition_ranges(latest, self.partition_by, *self.keys).write.partitionBy(self.partition_by).parquet(
             os.path.join(self.path, "data", f"batch_folder={run}"))
         entries = touched.select(F.lit(run).alias("batch_folder"), self.partition_by)
         if manifest is not None:
-            entries = entries.unionByName(manifest.join(touched, self.partition_by, "left_anti"))
+            entries = entries.unionByName(manifest.join(touched, self._same_partition(manifest, touched), "left_anti"))
         # An incomplete manifest of this number, left by a stopped run, is replaced.
         entries.write.mode("overwrite").parquet(os.path.join(self.path, "manifests", f"{number + 1:012d}"))
 
