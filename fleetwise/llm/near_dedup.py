@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwise.llm.blocks import hashed_words, mix, shingles, text_blocks
-from fleetwise.llm.components import connected_components
+from fleetwise.operators.components import connected_components
 from fleetwise.session import store_for_run
 
 BANDS, ROWS = 30, 4
@@ -283,7 +283,7 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """The rows of ``docs`` without near-duplicates of a kept document, with all their columns."""
     removed = link_near_duplicates(docs, width, percent).where("NOT kept").select(
         F.col("doc_id").alias("removed_id"), F.col("text_key").alias("removed_text")).distinct()
-    same = docs["doc_id"].eqNullSafe(F.col("removed_id")) & F.xxhash64(docs["text"]).eqNullSafe(F.col("removed_text"))
+    same = docs["doc_id"].eqNullSafe(removed["removed_id"]) & F.xxhash64(docs["text"]).eqNullSafe(removed["removed_text"])
     return docs.join(removed, same, "left_anti")
 
 

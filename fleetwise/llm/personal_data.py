@@ -1,7 +1,7 @@
-"""Finding and masking personal data: e-mail addresses, IP addresses, payment cards and phone numbers.
+"""Finding and masking personal data: e-mail and IP addresses, payment cards, phone numbers, bank accounts and access keys.
 
 Strict patterns find spans that always count. Looser candidates -- addresses spelled out, numbers in
-national notation, shorter card numbers, IPv6 -- are decided by weak supervision: a pattern, a gazetteer and
+national notation, shorter card numbers, IPv6, bank accounts, long strings of letters and digits -- are decided by weak supervision: a pattern, a gazetteer and
 a context labeler vote on every span, expectation-maximisation estimates from their agreement how far each can be
 trusted, and the resulting probabilities train a classifier over span features. It decides on the candidates.
 
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
+# Found by the learned part only.
+LEARNED_KINDS = ("account", "secret")
 
 # The plain patterns are: email [A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+, ip [0-9]+ and three times \.[0-9]+,
 # card [0-9]([ -]?[0-9])+ and phone \+[0-9][ ().0-9-]+[0-9]. Written here so that a long run is never tried again from
@@ -34,10 +36,14 @@ _LOOSE = {
     "ip": r"(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{1,4}+:){7}+[0-9A-Fa-f]{1,4}+(?![0-9A-Za-z:])",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,14}+(?![ -]?[0-9])",
     "phone": r"(?<![0-9+(])(?<![0-9+][ .-])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![ .-]?[0-9])",
+    "account": r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+    # Both letters and digits, and at least 20 characters.
+    "secret": r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[A-Za-z0-9_-]{20,}+",
 }
 # A character or short pattern without which a text has no match, tested first.
 _NEEDS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
-_LOOSE_NEEDS = {"email": r"[(\[]at[)\]]", "ip": ":[0-9A-Fa-f]{1,4}:", "card": _NEEDS["card"], "phone": "[0-9][ .-][0-9]{3,4}(?![0-9])"}
+_LOOSE_NEEDS = {"email": r"[(\[]at[)\]]", "ip": ":[0-9A-Fa-f]{1,4}:", "card": _NEEDS["card"], "phone": "[0-9][ .-][0-9]{3,4}(?![0-9])",
+                "account": "[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}", "secret": "(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{20}"}
 
 # Words that announce each kind, in English, German, French and Spanish.
 _CONTEXT = {
@@ -45,10 +51,15 @@ _CONTEXT = {
     "ip": "ip|host|server|address|adresse|dirección",
     "card": "card|visa|mastercard|amex|karte|carte|tarjeta|credit|kredit",
     "phone": "phone|tel|call|mobile|fax|telefon|handy|téléphone|teléfono|móvil",
+    "account": "iban|account|konto|kontonummer|compte|cuenta|bank",
+    "secret": "token|key|secret|password|passwd|pwd|bearer|passwort|schlüssel|clé|clave|contraseña",
 }
-# Frequent top-level domains, and the first digits of payment cards by issuer.
+# Frequent top-level domains, the first digits of payment cards by issuer, countries with international account numbers, and
+# how the access keys of well-known services begin.
 _DOMAINS = "com|org|net|edu|gov|info|io|de|fr|es|uk|eu|us"
 _ISSUERS = "3[47]|4|5[1-5]|2[2-7]|6"
+_ACCOUNT_COUNTRIES = "AT|BE|CH|CZ|DE|DK|ES|FI|FR|GB|GR|HU|IE|IT|LU|NL|NO|PL|PT|RO|SE|SK"
+_KEY_STARTS = "AKIA|ASIA|AIza|eyJ|gh[opsu]_|github_pat_|glpat-|sk-|sk_live_|rk_live_|xox[abp]-"
 _SPAN = "array<struct<kind:string,start:long,end:long,value:string,strict:boolean,before:string>>"
 _ODDS_LIMIT = 0.0
 
@@ -61,6 +72,8 @@ def _valid(kind: str, value: Column) -> Column:
         return value.rlike(rf"^{part}(?:\.{part}){{3}}$")
     if kind == "phone":
         return F.length(digits).between(8, 15)
+    if kind == "account":
+        return _account_checks(F.replace(value, F.lit(" "), F.lit("")))
     return _luhn(digits) if kind == "card" else F.lit(True)
 
 
@@ -74,6 +87,15 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(each, F.lit(0), term) % 10 == 0
 
 
+def _account_checks(account: Column) -> Column:
+    """Whether an international account number leaves 1 when divided by 97: its first four characters go last, letters count from 10."""
+    def term(rest: Column, c: Column) -> Column:
+        digit = c.try_cast("int")
+        return F.when(digit.isNotNull(), rest * 10 + digit).otherwise(rest * 100 + F.ascii(c) - 55) % 97
+    moved = F.concat(account.substr(F.lit(5), F.length(account)), account.substr(1, 4))
+    return F.aggregate(F.filter(F.split(moved, ""), lambda c: c != ""), F.lit(0), term) == 1
+
+
 def _with_spans(df: DataFrame, patterns: dict[str, str], needs: dict[str, str], strict: bool, name: str) -> DataFrame:
     """Add an array of the valid spans of all kinds, by kind and start.
 
@@ -112,8 +134,11 @@ def _votes(span: Column) -> list[Column]:
         return chosen
 
     shape = by_kind({"email": r"^[^@ ]+@[^@ ]+$", "ip": r"^[0-9.]+$", "card": r"^(?:[0-9]{15,16}|(?:[0-9]{4}[ -]){3}[0-9]{4})$",
-                     "phone": r"^\+|^\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}$"}, value, -1)
-    gazetteer = by_kind({"email": rf"(?:\.|dot[)\]]) ?(?:{_DOMAINS})$", "card": f"^(?:{_ISSUERS})", "phone": r"^\+|^\(?0?[1-9]"}, value, 0)
+                     "phone": r"^\+|^\([0-9]{3}\) ?[0-9]{3}-[0-9]{4}$", "account": "^[A-Z]{2}[0-9]{2}",
+                     # Digits and letters in random order, not words with a number or a date.
+                     "secret": "^(?:[0-9]*[A-Za-z]+[0-9]+){3}"}, value, -1)
+    gazetteer = by_kind({"email": rf"(?:\.|dot[)\]]) ?(?:{_DOMAINS})$", "card": f"^(?:{_ISSUERS})", "phone": r"^\+|^\(?0?[1-9]",
+                         "account": f"^(?:{_ACCOUNT_COUNTRIES})", "secret": f"^(?:{_KEY_STARTS})"}, value, 0)
     context = by_kind({k: rf"(?:^|[^\p{{L}}])(?:{w})[^\p{{L}}]*$" for k, w in _CONTEXT.items()}, span["before"], 0)
     return [shape, gazetteer, context]
 
@@ -125,28 +150,28 @@ def _features(span: Column) -> dict[str, Column]:
         "kind": span["kind"],
         "digits": F.least(digits, F.lit(20)).cast("string"),
         "marks": F.concat(span["kind"], *(F.when(span["value"].contains(c), c).otherwise("") for c in "@+(- ")),
-        "announced": F.when(span["before"].rlike(r"[:=#]\s*$"), "yes").otherwise("no"),
+        "announced": F.when(span["before"].rlike(r"[:=#]\s*[\"']?$"), "yes").otherwise("no"),
+        "turns": F.least(F.size(F.regexp_extract_all(span["value"], F.lit("[A-Za-z][0-9]"), F.lit(0))), F.lit(4)).cast("string"),
     }
 
 
 def label_probabilities(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """The probability that a span is personal data, by vote pattern, estimated without any labels.
 
-    ``patterns`` has each combination of votes with its count. Given the truth the labelers are taken to
-    err independently; expectation-maximisation alternates between their reliabilities and the truth.
+    ``patterns`` has each combination of votes with its count. Labelers are taken to err independently, each at its own rate and
+    less often than a coin, which settles which side is the true one even if all spans are alike; no opinion says nothing.
+    Expectation-maximisation alternates between these rates and the truth.
     """
-    truth = {votes: min(max(0.5 + 0.3 * sum(votes), 0.05), 0.95) for votes, _ in patterns}
+    right, truth = defaultdict(lambda: 0.8), {}
     for _ in range(rounds):
-        share, chance = [1.0, 1.0], [defaultdict(lambda: 1.0), defaultdict(lambda: 1.0)]
+        truth = {votes: 1 / (1 + math.exp(-sum(vote * math.log(right[x] / (1 - right[x])) for x, vote in enumerate(votes)))) for votes, _ in patterns}
+        agreed, given = defaultdict(lambda: 8.0), defaultdict(lambda: 10.0)
         for votes, n in patterns:
-            for side, p in enumerate((1 - truth[votes], truth[votes])):
-                share[side] += n * p
-                for labeler, vote in enumerate(votes):
-                    chance[side][labeler, vote] += n * p
-        for votes, _ in patterns:
-            odds = math.log(share[1] / share[0]) + sum(
-                math.log(chance[1][x] / (share[1] + 2)) - math.log(chance[0][x] / (share[0] + 2)) for x in enumerate(votes))
-            truth[votes] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
+            for x, vote in enumerate(votes):
+                agreed[x] += n * abs(vote) * (truth[votes] if vote > 0 else 1 - truth[votes])
+                given[x] += n * abs(vote)
+        for x in given:
+            right[x] = min(max(agreed[x] / given[x], 0.55), 0.95)
     return truth
 
 
@@ -171,9 +196,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Add ``strict_spans`` and ``spans`` to documents: personal data by kind and start, in code points, end exclusive.
 
     ``spans`` holds the strict ones and the candidates that the classifier accepts and that touch no strict one. A null
-    text has none; an empty table gives no rows; all rows and columns are kept. ``text`` comes back as it was.
+    text has none and comes back empty; an empty table gives no rows. All rows and columns are kept, but columns of the input
+    that are named like the two new ones are replaced.
     """
-    texts = docs.withColumn("text", F.coalesce("text", F.lit("")))
+    # Other columns travel in one, so that none of their names meets that of a step in between.
+    others = [c for c in docs.columns if c not in ("text", "strict_spans", "spans")]
+    texts = docs.select(F.struct(F.lit(None).alias("text"), *others).alias("document"), F.coalesce("text", F.lit("")).alias("text"))
     both = _with_spans(_with_spans(texts, _STRICT, _NEEDS, True, "strict_spans"), _LOOSE, _LOOSE_NEEDS, False, "loose_spans")
     apart = F.filter("loose_spans", lambda x: ~F.exists("strict_spans", lambda s: (s["start"] < x["end"]) & (x["start"] < s["end"])))
     both = both.withColumn("loose_spans", F.when(F.size("loose_spans") > 0, apart).otherwise(F.col("loose_spans")))
@@ -193,11 +221,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             odds = odds + weight
         return odds > _ODDS_LIMIT
 
-    order = lambda x: F.struct(F.array_position(F.array(*map(F.lit, KINDS)), x["kind"]).alias("order"), x["start"].alias("start"),
+    order = lambda x: F.struct(F.array_position(F.array(*map(F.lit, KINDS + LEARNED_KINDS)), x["kind"]).alias("order"), x["start"].alias("start"),
                                x["end"].alias("end"), x["kind"].alias("kind"))
     found = F.transform(F.array_sort(F.transform(F.concat("strict_spans", F.filter("loose_spans", accepted)), order)),
                         lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
-    return both.withColumn("spans", found).drop("loose_spans")
+    return both.withColumn("spans", found).select(
+        *[F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns if c == "text" or c in others], "strict_spans", "spans")
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -205,7 +234,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     Where spans overlap, the first one's mask stands for both. Null texts stay null; all rows and columns are kept.
     """
-    found = find_personal_data(docs.withColumn("null_text", F.col("text").isNull()))
+    found = find_personal_data(docs.select(F.struct(*docs.columns).alias("document"), "text", F.col("text").isNull().alias("null_text")))
     found = found.withColumn("by_start", F.array_sort(F.transform("spans", lambda x: F.struct(
         x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind")))))
 
@@ -219,7 +248,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     masked = F.aggregate("by_start", start, step, lambda s: F.concat(
         F.array_join(s["out"], ""), F.col("text").substr((s["at"] + 1).cast("int"), F.length("text"))))
     text = F.when(F.col("null_text"), None).when(F.size("spans") == 0, F.col("text")).otherwise(masked)
-    return found.withColumn("text", text).select(*docs.columns)
+    return found.withColumn("text", text).select(*[F.col("text") if c == "text" else F.col("document")[c].alias(c) for c in docs.columns])
 
 
 def _listed(spans: str) -> Column:

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwise.llm import lm_scoring, near_dedup
 from fleetwise.llm.fingerprints import WIDTH, fingerprint_documents, fingerprints, likeness
@@ -16,7 +17,7 @@ from fleetwise.llm.lm_scoring import score_documents
 from fleetwise.llm.mixing import mix_sources, schedule
 from fleetwise.llm.near_dedup import keep_one_of_each, link_near_duplicates
 from fleetwise.llm.personal_data import find_personal_data, mask_personal_data
-from fleetwise.llm.quality_rules import apply_quality_rules, keep_good_documents
+from fleetwise.llm.quality_rules import BUCKETS, apply_quality_rules, gap_grams, keep_good_documents
 from fleetwise.llm.repeated_text import remove_repeated_text
 from fleetwise.llm.rule_classifier import score_quality
 
@@ -153,6 +154,36 @@ def test_personal_data(spark, empty):
     assert find_personal_data(empty).count() == 0
 
 
+def test_learned_kinds_of_personal_data(spark):
+    # Keys and texts are made up for the test; the account numbers are the usual published examples.
+    rng = random.Random(4)
+    keys = ["".join(rng.choice("0123456789abcdef") for _ in range(40)) for _ in range(30)]
+    rows = [(i, f'set token = "{key}" here', "set token = \"[secret]\" here") for i, key in enumerate(keys)]
+    for i in range(30):
+        rows += [(100 + i, "IBAN: DE89 3704 0044 0532 0130 00.", "IBAN: [account]."), (130 + i, "our bank GB82WEST12345698765432", "our bank [account]"),
+                 (160 + i, "mail a.b (at) example.org now", "mail [email] now")]
+    # The check digits are wrong.
+    rows.append((190, "IBAN: DE88 3704 0044 0532 0130 00", None))
+    rows += [(200 + i, f"see the notes-of-the-meeting-in-{2000 + i} and Donaudampfschifffahrtsgesellschaft", None) for i in range(20)]
+    docs = spark.createDataFrame([r[:2] for r in rows], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in mask_personal_data(docs).collect()} == {i: masked or text for i, text, masked in rows}
+
+
+def test_stages_keep_columns_named_like_their_own(spark):
+    names = ["spans", "strict_spans", "email_found", "loose_spans", "document", "null_text", "by_start", "removed_id", "removed_text", "kept", "score"]
+    rows = [(1, "write to a@example.org " + "word " * 9, *names), (2, "write to a@example.org " + "word " * 9, *names), (None, None, *names)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    masked = mask_personal_data(keep_one_of_each(docs))
+    assert masked.columns == docs.columns
+    assert sorted((tuple(r) for r in masked.collect()), key=str) == sorted([(1, "write to [email] " + "word " * 9, *names), (None, None, *names)], key=str)
+
+
+def test_gaps_around_words_of_one_letter(spark):
+    grams = spark.sql("SELECT 'was a  dog' AS t, array('as a', 'a  d') AS g").select(
+        gap_grams(F.col("t")).alias("found"), F.transform("g", lambda g: F.pmod(F.xxhash64(g), F.lit(BUCKETS)).cast("int")).alias("expected")).first()
+    assert grams.found == grams.expected
+
+
 def test_schedule_stays_within_one_block():
     weights = {"a": 5, "b": 3, None: 1.5, "c": 0.01}
     total, n = sum(weights.values()), 5000
