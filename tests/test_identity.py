@@ -30,7 +30,7 @@ def _by_hand(rows):
 
 def test_random_snapshots(spark):
     rng = random.Random(7)
-    numbers = [None, "", " ", " ", " \t"] + [f"F{i}" for i in range(45)]
+    numbers = [None, "", " ", "\u00a0", " \t"] + [f"F{i}" for i in range(45)]
     rows = [(rng.randrange(60), DAY + dt.timedelta(rng.randrange(30)), rng.choice(numbers), rng.choice(numbers)) for _ in range(70)]
     assert _keys(spark, rows + rows[:5]) == _by_hand(rows)
 
