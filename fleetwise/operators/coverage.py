@@ -27,3 +27,13 @@ def coverage_steps(intervals: DataFrame, keys: list[str], start: str, end: str,
         *keys, F.col("_step.at").alias(at)).agg(F.sum("_step.change").alias("_change"))
     so_far = Window.partitionBy(*keys).orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
     return changes.select(*keys, at, F.sum("_change").over(so_far).alias(n))
+
+
+def longest_runs(intervals: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
+    """Intervals that touch or follow each other without a gap, joined: one row per ``keys`` and longest run of numbers."""
+    longest = intervals.where(F.col(start) <= F.col(end)).groupBy(*keys, start).agg(F.max(end).alias(end))
+    by_start = Window.partitionBy(*keys).orderBy(start)
+    covered = F.max(end).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    begins = longest.withColumn("_begins", covered.isNull() | (F.col(start) > covered + 1))
+    return begins.withColumn("_run", F.count_if("_begins").over(by_start)).groupBy(*keys, "_run").agg(
+        F.min(start).alias(start), F.max(end).alias(end)).drop("_run")

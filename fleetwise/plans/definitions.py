@@ -30,6 +30,14 @@ DATASET_PART = r"(?U)^`?\w+`?\z"
 TABLE_PART = r"(?U)^`?\w+[`\]]?\z"
 
 
+def definition_candidates(files: DataFrame) -> DataFrame:
+    """The files whose place and name make them definitions, with ``dataset`` and ``view_name``; ``content`` becomes ``sql_text``."""
+    parts = F.split("path", "/")
+    return files.where(F.col("path").startswith(ROOT) & F.col("path").endswith(".sql") & (F.size(parts) > 2)).select(
+        F.get(parts, F.lit(1)).alias("dataset"), F.regexp_replace(F.element_at(parts, -1), r"\.sql\z", "").alias("view_name"),
+        *files.columns).withColumnRenamed("content", "sql_text")
+
+
 def build_view_definitions(repo_files: DataFrame) -> DataFrame:
     """One row per deployable (dataset, view_name) with its SQL text and chosen path.
 
@@ -37,15 +45,7 @@ def build_view_definitions(repo_files: DataFrame) -> DataFrame:
     folder below the root. When several files of one dataset share a stem, the
     greatest path wins.
     """
-    parts = F.split("path", "/")
-    candidates = repo_files.where(
-        F.col("path").startswith(ROOT) & F.col("path").endswith(".sql") & (F.size(parts) > 2) & (F.col("content") != "")
-    ).select(
-        F.get(parts, F.lit(1)).alias("dataset"),
-        F.regexp_replace(F.element_at(parts, -1), r"\.sql\z", "").alias("view_name"),
-        F.col("path"),
-        F.col("content").alias("sql_text"),
-    )
+    candidates = definition_candidates(repo_files.select("path", "content")).where("sql_text <> ''")
     return latest_per_key(candidates, ["dataset", "view_name"], "path").select(
         "dataset", "view_name", "sql_text", "path"
     )
