@@ -127,3 +127,16 @@ def test_incremental_fact_with_day_ranged_batches_out_of_order(spark):
         os.link(os.path.join(folder, f), os.path.join(source, f))
         got = fleet_fact_incremental_refresh(spark, base, root=root, source_dir=os.path.dirname(source))
     assert spark_rows(got) == spark_rows(fleet_daily_fact(spark, base))
+
+
+def test_stored_days_follow_changed_lookups(spark):
+    base, work = sf_dir("sf0.001"), tempfile.mkdtemp(prefix="fact-")
+    changed, root = os.path.join(work, "changed"), os.path.join(work, "state")
+    os.makedirs(changed)
+    for name in ("vehicle_snapshots", "vehicle_assignments", "day_calendar", "customer_segments", "rule_values"):
+        os.symlink(os.path.join(base, f"{name}.parquet"), os.path.join(changed, f"{name}.parquet"))
+    locations = read_table(spark, base, "depot_locations")
+    locations.withColumn("site", F.concat("site", F.lit(" (moved)"))).write.parquet(os.path.join(changed, "depot_locations.parquet"))
+    before = spark_rows(fleet_fact_incremental_refresh(spark, base, root=root))
+    after = spark_rows(fleet_fact_incremental_refresh(spark, changed, root=root, source_dir=base))
+    assert after != before and after == spark_rows(fleet_daily_fact(spark, changed))
