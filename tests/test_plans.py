@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -76,6 +77,19 @@ def test_fact_broadcasts_only_dimensions(spark):
     assert "depot_locations" in text and "customer_segments" in text
 
 
+def joins_by_broadcast_day(df) -> list[str]:
+    """Broadcast joins on a day and another key: one side has a row per vehicle-day and outgrows the driver."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.findall(r"BroadcastHashJoin \[[^\]]*, date#.*", plan)
+
+
+@pytest.mark.parametrize("job", [
+    fact.b2b_move_flag,
+], ids=lambda f: f.__name__)
+def test_vehicle_days_are_never_broadcast(spark, job):
+    assert joins_by_broadcast_day(job(spark, sf_dir("sf0.001"))) == []
+
+
 def _final_plan(df) -> str:
     """The adaptive plan as run; stages are shared only once they execute."""
     df.collect()
