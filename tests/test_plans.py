@@ -87,6 +87,7 @@ def joins_by_broadcast_day(df) -> list[str]:
     fact.b2b_move_flag,
     reports.b2b_moves_daily,
     reports.current_fleet_age_by_model,
+    fact.fleet_daily_fact,
 ], ids=lambda f: f.__name__)
 def test_vehicle_days_are_never_broadcast(spark, job):
     assert joins_by_broadcast_day(job(spark, sf_dir("sf0.001"))) == []
