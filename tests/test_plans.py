@@ -13,7 +13,7 @@ import re
 
 import pytest
 
-from fleetwise.plans import audits, definitions, fact, history, reports
+from fleetwise.plans import audits, definitions, fact, history, publishing, reports
 from tests.conftest import sf_dir
 
 
@@ -93,6 +93,15 @@ def test_vehicle_days_are_never_broadcast(spark, job):
     assert joins_by_broadcast_day(job(spark, sf_dir("sf0.001"))) == []
 
 
+def test_published_vehicle_days_are_never_broadcast(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(publishing, "publish", lambda result, dataset, view: stored.append(result))
+    monkeypatch.setattr(publishing, "published_figures", lambda spark, *names: spark.range(1))
+    publishing.fleet_views_publish(spark, sf_dir("sf0.001"))
+    assert len(stored) == 3
+    assert [joins_by_broadcast_day(result) for result in stored] == [[], [], []]
+
+
 def _final_plan(df) -> str:
     """The adaptive plan as run; stages are shared only once they execute."""
     df.collect()
