@@ -90,6 +90,7 @@ def joins_by_broadcast_day(df) -> list[str]:
     fact.fleet_daily_fact,
     reports.live_fleet_by_customer_daily,
     fact.operator_and_age,
+    fact.product_family,
 ], ids=lambda f: f.__name__)
 def test_vehicle_days_are_never_broadcast(spark, job):
     assert joins_by_broadcast_day(job(spark, sf_dir("sf0.001"))) == []
