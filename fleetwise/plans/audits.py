@@ -18,13 +18,18 @@ from fleetwise.sources.tables import read_table
 
 
 def build_snapshot_duplicate_vehicle_days(snapshot: DataFrame) -> DataFrame:
-    """Vehicle-days delivered more than once, with how their copies differ."""
+    """Vehicle-days delivered more than once, with how their copies differ.
+
+    Copies of one vehicle-day are told apart by a 64-bit hash of the whole row, so that only four short columns are moved.
+    """
     keys = ["id", "date"]
     dup_keys = snapshot.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") >= 2)
-    dups = snapshot.join(dup_keys.select(*keys), keys, "left_semi")
-    whole_row = F.struct(*[F.col(c) for c in snapshot.columns])
+    # Hashes pass over nulls, so where they are is hashed as well.
+    row_hash = F.xxhash64(*snapshot.columns, *(F.isnull(c) for c in snapshot.columns))
+    rows = snapshot.select(*keys, "loaded_at", "vehicle_status_name", row_hash.alias("row_hash"))
+    dups = rows.join(dup_keys.select(*keys), keys, "left_semi")
     stats = dups.groupBy(*keys).agg(
-        F.count_distinct(whole_row).alias("n_distinct_rows"),
+        F.count_distinct("row_hash").alias("n_distinct_rows"),
         F.count_distinct("loaded_at").alias("n_loads"),
         (F.count_distinct("vehicle_status_name")
          + F.max(F.col("vehicle_status_name").isNull().cast("long"))).alias("n_statuses"),

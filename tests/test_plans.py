@@ -105,6 +105,12 @@ def test_published_vehicle_days_are_never_broadcast(spark, monkeypatch):
     assert [joins_by_broadcast_day(result) for result in stored] == [[], [], []]
 
 
+def test_duplicate_audit_moves_no_whole_rows(spark):
+    plan = audits.snapshot_duplicate_vehicle_days(spark, sf_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    expanded = [line for line in plan.splitlines() if "Expand [" in line]
+    assert expanded and not any("vin#" in line for line in expanded)
+
+
 def _final_plan(df) -> str:
     """The adaptive plan as run; stages are shared only once they execute."""
     df.collect()
