@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetwise.operators.latest import latest_per_key
-from fleetwise.operators.storage import by_partition_ranges, cut_lineage
+from fleetwise.operators.storage import cut_lineage, with_partition_bucket
 
 
 class KeyedTable:
@@ -69,20 +69,30 @@ class KeyedTable:
         """Rows without a value in the partition column form a partition, too."""
         return a[self.partition_by].eqNullSafe(b[self.partition_by])
 
+    def _latest_by_partition(self, rows: DataFrame) -> DataFrame:
+        """The latest row of each key, with the rows of a partition in few tasks.
+
+        Whole rows are moved once: all versions of a key share its partition and bucket, so the
+        distribution that suits the write also serves the search for the latest.
+        """
+        spread = with_partition_bucket(rows, self.partition_by, self.keys, "key_bucket")
+        keys = [self.partition_by, "key_bucket", *(k for k in self.keys if k != self.partition_by)]
+        return latest_per_key(spread, keys, self.version).drop("key_bucket")
+
     def merge(self, batch: DataFrame) -> None:
-        latest = latest_per_key(batch.select(*self.schema.fieldNames()), self.keys, self.version)
+        rows = batch.select(*self.schema.fieldNames())
         if self.partition_expr is not None:
-            latest = latest.withColumn(self.partition_by, self.partition_expr)
-        touched = cut_lineage(latest.select(self.partition_by).distinct())
+            rows = rows.withColumn(self.partition_by, self.partition_expr)
+        touched = cut_lineage(rows.select(self.partition_by).distinct())
         if touched.isEmpty():
             return
         number, manifest = self._manifest()
         if manifest is not None:
             stored = self._stored(manifest)
             current = stored.join(touched, self._same_partition(stored, touched), "left_semi")
-            latest = latest_per_key(current.select(*latest.columns).unionByName(latest), self.keys, self.version)
+            rows = current.select(*rows.columns).unionByName(rows)
         run = uuid.uuid4().hex
-        by_partition_ranges(latest, self.partition_by, *self.keys).write.partitionBy(self.partition_by).parquet(
+        self._latest_by_partition(rows).write.partitionBy(self.partition_by).parquet(
             os.path.join(self.path, "data", f"batch_folder={run}"))
         entries = touched.select(F.lit(run).alias("batch_folder"), self.partition_by)
         if manifest is not None:

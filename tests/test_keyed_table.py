@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from fleetwise.sources.tables import SCHEMAS
 from fleetwise.streaming.latest_version import assignment_latest_version, assignment_table
@@ -48,3 +49,16 @@ def test_a_stopped_merge_loses_nothing(spark, tmp_path, monkeypatch, stop_at):
     for _ in range(2):
         assignment_table(spark, str(tmp_path), width=10).merge(batch)
         assert _days(table) == [(i, 3 if i == 5 else 1) for i in range(30)] + [(40, 2)]
+
+
+def test_a_merge_moves_whole_rows_once(spark, tmp_path, monkeypatch):
+    plans = []
+    write = DataFrameWriter.partitionBy
+
+    def record(writer, *columns):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        return write(writer, *columns)
+
+    monkeypatch.setattr(DataFrameWriter, "partitionBy", record)
+    assignment_table(spark, str(tmp_path)).merge(_batch(spark, [(1, 2), (1, 3), (2, 1)]))
+    assert [plan.count("Exchange ") for plan in plans] == [1]
