@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 12
-MOST_TRUSTED = 20_000
 THRESHOLD = -0.1
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -77,16 +76,14 @@ def gap_grams(text: Column, buckets: int = BUCKETS) -> Column:
     return F.transform(found, lambda gram: F.pmod(F.xxhash64(gram), F.lit(buckets)).cast("int"))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, most_trusted: int = MOST_TRUSTED) -> list[float]:
+def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """The logarithm of trusted over raw probability for each bucket.
 
-    Raw counts cover all documents. ``trusted`` lists the ``doc_id`` of trusted documents; at most ``most_trusted`` of them, chosen by a
-    hash of the id, are counted, which settles a few thousand probabilities many times over and lets every task hold the
-    list. Counts start at one, so a bucket that was never seen is neutral.
+    Raw counts cover all documents, trusted counts all those whose ``doc_id`` is in ``trusted``. That list may be of any
+    length, so Spark chooses how to join it. Counts start at one, so a bucket that was never seen is neutral.
     """
-    chosen = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted)
-    marked = docs.where("text IS NOT NULL").select("doc_id", "text").join(
-        F.broadcast(chosen.withColumn("good", F.lit(1))), "doc_id", "left")
+    good = trusted.select("doc_id").distinct().withColumn("good", F.lit(1))
+    marked = docs.where("text IS NOT NULL").select("doc_id", "text").join(good, "doc_id", "left")
     # An inner explode would have Spark test for empty arrays first, and so compute them twice.
     grams = marked.select("good", F.explode_outer(gap_grams(F.col("text"), buckets)).alias("bucket"))
     raw, good = [1] * buckets, [1] * buckets

@@ -17,7 +17,7 @@ from fleetwise.llm.lm_scoring import score_documents
 from fleetwise.llm.mixing import mix_sources, schedule
 from fleetwise.llm.near_dedup import keep_one_of_each, link_near_duplicates
 from fleetwise.llm.personal_data import find_personal_data, mask_personal_data
-from fleetwise.llm.quality_rules import BUCKETS, apply_quality_rules, gap_grams, keep_good_documents
+from fleetwise.llm.quality_rules import BUCKETS, apply_quality_rules, gap_grams, keep_good_documents, log_ratios
 from fleetwise.llm.repeated_text import remove_repeated_text
 from fleetwise.llm.rule_classifier import score_quality
 
@@ -178,6 +178,11 @@ def test_stages_keep_columns_named_like_their_own(spark):
     assert sorted((tuple(r) for r in masked.collect()), key=str) == sorted([(1, "write to [email] " + "word " * 9, *names), (None, None, *names)], key=str)
 
 
+def test_every_trusted_document_is_counted(spark):
+    docs = spark.range(20_500).selectExpr("id AS doc_id", "concat('w', id, ' x', id % 97) AS text")
+    assert max(map(abs, log_ratios(docs, docs))) < 1e-9
+
+
 def test_gaps_around_words_of_one_letter(spark):
     grams = spark.sql("SELECT 'was a  dog' AS t, array('as a', 'a  d') AS g").select(
         gap_grams(F.col("t")).alias("found"), F.transform("g", lambda g: F.pmod(F.xxhash64(g), F.lit(BUCKETS)).cast("int")).alias("expected")).first()
