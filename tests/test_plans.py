@@ -124,3 +124,11 @@ def test_fact_reads_the_narrow_snapshot_once(spark):
     snapshot_scans = [line for line in _final_plan(df).splitlines()
                       if "FileScan parquet" in line and "vehicle_snapshots" in line]
     assert len(snapshot_scans) == 2, snapshot_scans
+
+
+def test_fact_by_day_moves_wide_rows_once(spark):
+    inputs = fact.FleetInputs(spark, sf_dir("sf0.001"))
+    rows = fact.build_fleet_daily_fact(inputs.snapshot, inputs.history("2024-06-30"), inputs.locations, inputs.segments,
+                                       inputs.rules(), "2024-06-30", by_day=True)
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*\bmake#[^\]]*\]\nArguments: (.*)", plan_text(rows))
+    assert len(moved) == 1 and re.match(r"hashpartitioning\(date#\d+, day_bucket#", moved[0])
