@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+
+import pytest
 
 from fleetwise.plans import history
-from tests.conftest import sf_dir
+from fleetwise.sources.tables import read_table
+from tests.conftest import sf_dir, spark_rows
 
 def _day(n: int) -> dt.datetime:
     return dt.datetime(2024, 1, n, 9, 0)
@@ -44,3 +48,19 @@ def test_hand_worked_history(spark):
 def test_history_never_decreases(spark):
     df = history.operator_count_monotonic_check(spark, sf_dir("sf0.01"))
     assert df.count() == 0
+
+
+@pytest.mark.parametrize("job", [history.operator_history],
+                         ids=lambda f: f.__name__)
+def test_larger_fleets_get_more_tasks(spark, monkeypatch, job):
+    before = spark_rows(job(spark, sf_dir("sf0.001")))
+    monkeypatch.setattr(history, "DAYS_PER_TASK", 500)
+    assignments = read_table(spark, sf_dir("sf0.001"), "vehicle_assignments")
+    partitions = history.day_partitions(assignments)
+    assert partitions > 8
+    assert spark_rows(job(spark, sf_dir("sf0.001"))) == before
+    table = history.build_contact_first_day_flag(
+        history.build_assignment_days(assignments, read_table(spark, sf_dir("sf0.001"), "day_calendar"), partitions=partitions), partitions)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    by_day = re.findall(r"hashpartitioning\(contact_id#\d+L, date#\d+, vehicle_id#\d+L, (\d+)\)", plan)
+    assert by_day and set(by_day) == {str(partitions)}
