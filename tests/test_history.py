@@ -50,7 +50,7 @@ def test_history_never_decreases(spark):
     assert df.count() == 0
 
 
-@pytest.mark.parametrize("job", [history.operator_history],
+@pytest.mark.parametrize("job", [history.operator_history, history.ambiguous_vehicle_days, history.contact_first_day_flag],
                          ids=lambda f: f.__name__)
 def test_larger_fleets_get_more_tasks(spark, monkeypatch, job):
     before = spark_rows(job(spark, sf_dir("sf0.001")))
