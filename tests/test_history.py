@@ -64,3 +64,11 @@ def test_larger_fleets_get_more_tasks(spark, monkeypatch, job):
     plan = table._jdf.queryExecution().executedPlan().toString()
     by_day = re.findall(r"hashpartitioning\(contact_id#\d+L, date#\d+, vehicle_id#\d+L, (\d+)\)", plan)
     assert by_day and set(by_day) == {str(partitions)}
+
+
+def test_falling_counts_are_found_in_any_number_of_partitions(spark):
+    rows = [(v, dt.date(2024, 1, d), n) for v in range(20) for d, n in enumerate([1, 3, 2, 3, 0], 1)]
+    counts = spark.createDataFrame(rows, "vehicle_id long, date date, historical_operator_count long")
+    for partitions in (None, 13):
+        found = history.build_operator_count_monotonic_check(counts, partitions).collect()
+        assert sorted((r.vehicle_id, r.date.day, r.prev_max) for r in found) == [(v, d, 3) for v in range(20) for d in (3, 5)]
