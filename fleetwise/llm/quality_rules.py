@@ -2,12 +2,12 @@
 
 Every step is a Spark column expression or aggregation.
 
-The n-grams are the characters around each gap between words: the last two of a word, the gap, and
-the first of the next word. They are few, occur in any document of more than one word, and
-tell running prose from tables, shouting and symbol noise whatever the words are. Hashed into a
+The n-grams are each whole word, and the characters around each gap between words: the last two of a
+word, the gap, and the first of the next word. Together they take in every character of a text. Those
+around gaps tell running prose from tables, shouting and symbol noise whatever the words are. Hashed into a
 fixed number of buckets, their counts give two multinomials, one from documents trusted to be good
-and one from all documents. A document's score is the mean over its n-grams of the logarithm of
-trusted over raw probability, so length does not matter; all documents at or above one fixed
+and one from all documents. A document's score is the sum over its n-grams of the logarithm of
+trusted over raw probability, per word, so length does not matter; all documents at or above one fixed
 threshold are kept.
 """
 
@@ -69,11 +69,20 @@ def with_text_statistics(docs: DataFrame) -> DataFrame:
                               | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
 
 
+def _buckets(grams: Column, buckets: int) -> Column:
+    return F.transform(grams, lambda gram: F.pmod(F.xxhash64(gram), F.lit(buckets)).cast("int"))
+
+
 def gap_grams(text: Column, buckets: int = BUCKETS) -> Column:
-    """The bucket of each n-gram of a text, in order."""
+    """The bucket of the n-gram around each gap between words, in order."""
     # The next word's first letter is only looked at, since a word of one letter begins the next n-gram with it.
     found = F.regexp_extract_all(text, F.lit(rf"(?=([^\x20\x09-\x0D]{{1,2}}{SPACE}+[^\x20\x09-\x0D]))[^\x20\x09-\x0D]{{1,2}}{SPACE}+"), F.lit(1))
-    return F.transform(found, lambda gram: F.pmod(F.xxhash64(gram), F.lit(buckets)).cast("int"))
+    return _buckets(found, buckets)
+
+
+def text_grams(text: Column, buckets: int = BUCKETS) -> Column:
+    """The bucket of each n-gram of a text: its words, then its gaps."""
+    return F.concat(_buckets(words(text), buckets), gap_grams(text, buckets))
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
@@ -85,7 +94,7 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> l
     good = trusted.select("doc_id").distinct().withColumn("good", F.lit(1))
     marked = docs.where("text IS NOT NULL").select("doc_id", "text").join(good, "doc_id", "left")
     # An inner explode would have Spark test for empty arrays first, and so compute them twice.
-    grams = marked.select("good", F.explode_outer(gap_grams(F.col("text"), buckets)).alias("bucket"))
+    grams = marked.select("good", F.explode_outer(text_grams(F.col("text"), buckets)).alias("bucket"))
     raw, good = [1] * buckets, [1] * buckets
     counts = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.count("good").alias("good"))
     for row in counts.where("bucket IS NOT NULL").collect():
@@ -99,9 +108,9 @@ def _judged(texts: DataFrame, ratios: list[float], threshold: float) -> DataFram
     """Add statistics, ``score`` and ``kept`` to rows whose ``text`` is not null."""
     # A constant of fixed size, so each task looks its buckets up in place.
     ratio = F.split(F.lit(",".join(f"{x:.6f}" for x in ratios)), ",").cast("array<double>")
-    scored = with_text_statistics(texts).withColumn("grams", gap_grams(F.col("text")))
+    scored = with_text_statistics(texts).withColumn("grams", text_grams(F.col("text")))
     total = F.aggregate("grams", F.lit(0.0), lambda s, bucket: s + F.get(ratio, bucket))
-    return (scored.withColumn("score", F.round(total / F.greatest(F.size("grams"), F.lit(1)), 6))
+    return (scored.withColumn("score", F.round(total / F.greatest("n_words", F.lit(1)), 6))
             .withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold)).drop("grams"))
 
 

@@ -17,7 +17,7 @@ from fleetwise.llm.lm_scoring import score_documents
 from fleetwise.llm.mixing import mix_sources, schedule
 from fleetwise.llm.near_dedup import keep_one_of_each, link_near_duplicates
 from fleetwise.llm.personal_data import find_personal_data, mask_personal_data
-from fleetwise.llm.quality_rules import BUCKETS, apply_quality_rules, gap_grams, keep_good_documents, log_ratios
+from fleetwise.llm.quality_rules import BUCKETS, apply_quality_rules, gap_grams, keep_good_documents, log_ratios, text_grams
 from fleetwise.llm.repeated_text import remove_repeated_text
 from fleetwise.llm.rule_classifier import score_quality
 
@@ -189,6 +189,12 @@ def test_gaps_around_words_of_one_letter(spark):
     assert grams.found == grams.expected
 
 
+def test_ngrams_take_in_whole_words(spark):
+    expected = F.transform(F.array(*map(F.lit, ["was", "a", "dog", "as a", "a  d"])), lambda g: F.pmod(F.xxhash64(g), F.lit(BUCKETS)).cast("int"))
+    grams = spark.range(1).select(text_grams(F.lit("was a  dog")).alias("found"), expected.alias("expected")).first()
+    assert grams.found == grams.expected
+
+
 def test_schedule_stays_within_one_block():
     weights = {"a": 5, "b": 3, None: 1.5, "c": 0.01}
     total, n = sum(weights.values()), 5000
