@@ -5,19 +5,25 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from codecs import charmap_decode
 from collections.abc import Callable
 from functools import lru_cache
+from operator import attrgetter
 
 from tokenizers import Tokenizer, pre_tokenizers
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-
-# Pieces that may be cut between letters and other characters, and the runs they are cut into.
-_LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ÿ"
-_UNCUT = re.compile(r"['Ā-\U0010ffff]|\s\s")
+LONGEST = 100
+_ID = attrgetter("id")
+
+# The library's own pattern, written out for the characters below U+0250 and common typographic signs. Words with any
+# other character (_OTHER) are left to the library.
+_LETTERS, _NUMBERS, _WHITE = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
+_OTHER = re.compile(r"[^\x00-\u024f\u2010-\u2027\u20ac]")
+_PIECES = re.compile(rf" ?[{_LETTERS}]+|'(?:[stmd]|re|ve|ll)| ?[^{_WHITE}{_LETTERS}{_NUMBERS}]+| ?[{_NUMBERS}]+|"
+                     rf"[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 # A single space between visible characters: nothing is ever joined across it.
 SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-_RUNS = re.compile(f" ?[{_LETTERS}]+|[^{_LETTERS}]+(?<! )|.+", re.DOTALL)
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -26,7 +32,9 @@ def tokenizer_path(path: str | None = None) -> str:
 
 
 class _Remembered(dict):
-    """Results of ``make`` by text. When half of ``limit`` are new, those not asked for since the last time are forgotten."""
+    """Results of ``make`` by text, for texts of at most ``LONGEST`` characters. When half of ``limit`` are new, those not asked for since the last time are
+    forgotten.
+    """
 
     def __init__(self, make: Callable[[str], bytes], limit: int):
         super().__init__()
@@ -36,6 +44,8 @@ class _Remembered(dict):
         made = self._older.get(text)
         if made is None:
             made = self._make(text)
+        if len(text) > LONGEST:
+            return made
         if len(self) >= self._half:
             self._older = dict(self)
             self.clear()
@@ -43,10 +53,6 @@ class _Remembered(dict):
         return made
 
 
-class _Joined(Exception):
-    """A word that begins with white space or is empty: the library may join it with the space before."""
-
-
 def byte_symbols() -> dict[int, str]:
     """The visible character that stands for each byte in a byte-level vocabulary."""
     symbols = sorted(pre_tokenizers.ByteLevel.alphabet())
@@ -55,41 +61,30 @@ def byte_symbols() -> dict[int, str]:
 
 
 class TextEncoder:
-    """Encodes whole texts, remembering the ids of frequent words and letter runs.
+    """Encodes whole texts, remembering the ids of frequent pieces.
 
-    The vocabulary never merges across a space that follows a visible character, nor between a
-    letter and another character (contractions aside), so a text's ids are those of its parts in
-    a row. Where white space meets white space, and inside words where a cut could change the ids,
-    the text stays whole. Memory stays bounded: at most ``remembered`` words and as many letter runs are kept.
+    The library cuts a text into pieces -- a word with the space before it, a number, a run of signs or white
+    space -- and never merges across their borders, so a text's ids are those of its pieces in a row. Words in
+    scripts that are not cut here stay whole. Memory stays bounded: at most ``remembered`` short pieces are kept.
     """
 
     def __init__(self, path: str, remembered: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._model, self._symbols = self._tokenizer.model, byte_symbols()
-        self._runs = _Remembered(self._run, remembered)
-        self._words = _Remembered(self._later_word, remembered)
-
-    def _whole(self, text: str) -> bytes:
-        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self._model, self._symbols = self._tokenizer.model, "".join(map(byte_symbols().get, range(256)))
+        self._pieces = _Remembered(self._piece, remembered)
 
-    def _run(self, run: str) -> bytes:
-        if not run[-1].isalpha():
-            return self._whole(run)
-        symbols = run.encode().decode("latin-1").translate(self._symbols)
-        return array("I", [token.id for token in self._model.tokenize(symbols)]).tobytes()
+    def _piece(self, piece: str) -> bytes:
+        if _OTHER.search(piece):
+            ids = self._tokenizer.encode(piece, add_special_tokens=False).ids
+        else:
+            ids = map(_ID, self._model.tokenize(charmap_decode(piece.encode(), "strict", self._symbols)[0]))
+        return array("I", ids).tobytes()
 
     def part(self, word: str) -> bytes:
         """The ids of a part of a text that begins at the text's start or with a safe space."""
-        if _UNCUT.search(word):
-            return self._whole(word)
-        return b"".join(map(self._runs.__getitem__, _RUNS.findall(word)))
-
-    def _later_word(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise _Joined
-        return self.part(" " + word)
+        return b"".join(map(self._pieces.__getitem__, [word] if _OTHER.search(word) else _PIECES.findall(word)))
 
     def vocabulary(self) -> dict[int, str]:
         """The name of each id, in the visible characters that stand for its bytes."""
@@ -97,12 +92,10 @@ class TextEncoder:
 
     def __call__(self, text: str) -> bytes:
         """The ids of a whole text as little-endian unsigned 32-bit integers."""
-        first, *later = text.split(" ")
-        try:
-            return self.part(first) + b"".join(map(self._words.__getitem__, later))
-        except _Joined:
-            first, *later = SAFE_SPACE.split(text)
-            return self.part(first) + b"".join([self.part(" " + part) for part in later])
+        if not _OTHER.search(text):
+            return b"".join(map(self._pieces.__getitem__, _PIECES.findall(text)))
+        first, *later = SAFE_SPACE.split(text)
+        return self.part(first) + b"".join([self.part(" " + part) for part in later])
 
 
 @lru_cache(maxsize=1)

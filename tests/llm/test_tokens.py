@@ -45,6 +45,36 @@ def test_pieces_give_the_ids_of_the_whole_text(library):
         assert np.frombuffer(encode(text), "<u4").tolist() == library(text), repr(text)
 
 
+def test_pieces_of_any_latin_or_typographic_character(library):
+    encode, rng = TextEncoder(tokenizer_path()), random.Random(2)
+    # Made-up texts; characters from U+0250 on are those that the encoder leaves to the library.
+    characters = [chr(i) for i in range(0x260)] + list("–—‘’“”…€•\u2028漢Д") + [" "] * 60 + list("'stmdrevl\n") * 5
+    for _ in range(5000):
+        text = "".join(rng.choices(characters, k=rng.randint(0, 14)))
+        assert np.frombuffer(encode(text), "<u4").tolist() == library(text), repr(text)
+
+
+def test_known_pieces_are_not_encoded_again(monkeypatch):
+    encode = TextEncoder(tokenizer_path())
+    encode("I don't  know – “really”\n\nyes")
+
+    class Unused:
+        def __getattr__(self, name):
+            raise AssertionError("encoded again")
+
+    monkeypatch.setattr(encode, "_tokenizer", Unused())
+    monkeypatch.setattr(encode, "_model", Unused())
+    # The same pieces in other words.
+    assert encode("I know't – don  know”\n\nyes")
+
+
+def test_long_pieces_are_not_kept_in_memory(library):
+    encode = TextEncoder(tokenizer_path())
+    for text in ("漢" * 500, "a " + "漢" * 500, "ab" * 500, "7" * 500):
+        assert np.frombuffer(encode(text), "<u4").tolist() == library(text)
+    assert max(map(len, encode._pieces)) < 500
+
+
 @pytest.mark.parametrize("values", [
     [], [7], list(range(600)), [5] * 256, [0] * 250 + [2**32 - 1] * 6, [2**32 - 1, 0] * 200,
     np.random.default_rng(5).integers(0, 2**17, 3000).tolist()])
