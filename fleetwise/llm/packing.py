@@ -13,6 +13,7 @@ import os
 import random
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,18 @@ _PLACED = _PIECES + ", place long"
 _BEST = "cell long, island int, lengths array<int>, bins array<int>, arrived array<int>"
 
 
+def _loads(bins: list[list[int]], lengths: list[int]) -> list[int]:
+    """How full each bin is."""
+    length = lengths.__getitem__
+    return [sum(map(length, items)) for items in bins]
+
+
 def best_fit(order: list[int], lengths: list[int], capacity: int, bins: list[list[int]]) -> list[list[int]]:
     """Put items, in the order given, each into the fullest bin with room for it; ``bins`` is extended in place."""
     by_space: list[list[int]] = [[] for _ in range(capacity + 1)]
     filled = 0
-    for i, items in enumerate(bins):
-        space = capacity - sum(lengths[k] for k in items)
+    for i, load in enumerate(_loads(bins, lengths)):
+        space = capacity - load
         by_space[space].append(i)
         filled |= 1 << space
     for k in order:
@@ -62,10 +69,10 @@ def crossover(mother: list[list[int]], father: list[list[int]], lengths: list[in
 
     The mother's bins that hold any injected item go; their other items are displaced and best-fit anew, longest first.
     """
-    fill = [(sum(lengths[k] for k in items), rng.random(), i) for i, items in enumerate(father)]
+    fill = [(load, rng.random(), i) for i, load in enumerate(_loads(father, lengths))]
     full = sorted(fill, reverse=True)[:max(1, len(father) * rng.randint(2, 6) // 10)]
     child = [list(father[i]) for _, _, i in full]
-    injected = {k for items in child for k in items}
+    injected = set(chain.from_iterable(child))
     displaced = []
     for items in mother:
         if injected.isdisjoint(items):
@@ -73,10 +80,13 @@ def crossover(mother: list[list[int]], father: list[list[int]], lengths: list[in
         else:
             displaced += [k for k in items if k not in injected]
     # The emptiest bins are dissolved as well: only they can free a whole sequence.
-    child.sort(key=lambda items: sum(lengths[k] for k in items), reverse=True)
+    loads = _loads(child, lengths)
+    by_load = sorted(range(len(child)), key=loads.__getitem__, reverse=True)
+    child = [child[i] for i in by_load]
     for _ in range(min(len(child) // 2, rng.randint(1, 4))):
         displaced += child.pop()
-    displaced.sort(key=lambda k: (-lengths[k], k))
+    displaced.sort()
+    displaced.sort(key=lengths.__getitem__, reverse=True)
     return best_fit(displaced, lengths, capacity, child)
 
 
@@ -87,7 +97,7 @@ def evolve(lengths: list[int], capacity: int, seed: int, arrived: list[list[list
     least = -(-sum(lengths) // capacity)
 
     def cost(bins: list[list[int]]) -> tuple[int, int]:
-        return len(bins), -sum(sum(lengths[k] for k in items) ** 2 for items in bins)
+        return len(bins), -sum([load * load for load in _loads(bins, lengths)])
 
     packings = [(cost(bins), bins) for bins in arrived]
     while len(packings) < population and not (packings and min(packings)[0][0] <= least):
@@ -213,7 +223,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, islands: int = ISLANDS, epochs
     for number in range(epochs):
         state = state.mapInArrow(epoch(number), _BEST)
         if number < epochs - 1:
-            state = state.withColumn("arrived", F.coalesce(F.lag("bins").over(ring), F.last("bins").over(whole)))
+            # A set number of tasks: Spark would join these few bytes into one, though each cell takes long to evolve.
+            state = state.repartition(min(cells, MOST_TASKS), "cell").withColumn(
+                "arrived", F.coalesce(F.lag("bins").over(ring), F.last("bins").over(whole)))
     best = state.groupBy("cell").agg(F.min_by("bins", F.struct(F.array_max("bins"), "island")).alias("bins"))
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

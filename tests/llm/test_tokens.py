@@ -130,6 +130,13 @@ def test_packing_keeps_every_id_once_and_leaves_no_gap(documents, library):
     assert len(sequences) <= -(-sum(r["length"] for r in packed) // 64) + 1
 
 
+def test_cells_evolve_in_tasks_of_their_own_in_every_epoch(spark, monkeypatch):
+    monkeypatch.setattr(packing.deal_at_random, "__defaults__", (50,))
+    docs = spark.range(400).selectExpr("id AS doc_id", "repeat('word ', int(id % 50)) AS text")
+    plan = pack_documents(docs, capacity=64)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == packing.EPOCHS
+
+
 def test_sequences_follow_the_training_order(spark, monkeypatch):
     monkeypatch.setattr(packing.deal_in_order, "__defaults__", (100,))
     rng = random.Random(8)
