@@ -32,8 +32,9 @@ def tokenizer_path(path: str | None = None) -> str:
 
 
 class _Remembered(dict):
-    """Results of ``make`` by text, for texts of at most ``LONGEST`` characters. When half of ``limit`` are new, those not asked for since the last time are
-    forgotten.
+    """Results of ``make`` by text; those of texts longer than ``LONGEST`` are not kept.
+
+    When half of ``limit`` are new, those not asked for since the last time are forgotten.
     """
 
     def __init__(self, make: Callable[[str], bytes], limit: int):
